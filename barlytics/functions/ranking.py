@@ -10,16 +10,24 @@ value shared by many rows is one row while ranking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _numeric(df: DataFrame, col: str) -> Column:
+    """A double that orders like ``col`` (dates become day numbers)."""
+    if isinstance(df.schema[col].dataType, T.DateType):
+        return F.unix_date(F.col(col)).cast("double")
+    return F.col(col).cast("double")
 
 
 def _bucket_bounds(values: DataFrame, col: str, buckets: int) -> list:
     if buckets <= 1:
         return []
     probs = [i / buckets for i in range(1, buckets)]
-    numeric = values.select(F.col(col).cast("double").alias(col))
-    bounds = numeric.approxQuantile(col, probs, 0.001)
+    numeric = values.select(_numeric(values, col).alias("_key"))
+    bounds = numeric.approxQuantile("_key", probs, 0.001)
     return sorted(set(b for b in bounds if b is not None))
 
 
@@ -37,7 +45,7 @@ def competition_rank(
     """
     values = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
     bounds = _bucket_bounds(values, col, buckets)
-    as_double = F.col(col).cast("double")
+    as_double = _numeric(values, col)
     bucket = F.lit(0)
     for b in bounds:
         bucket = bucket + F.when(as_double > F.lit(b), 1).otherwise(0)

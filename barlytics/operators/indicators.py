@@ -182,22 +182,30 @@ def top_volume_spikes(
     )
 
 
-def bar_features(
+def series_features(
     bars: DataFrame,
+    keys: Sequence[str] = DEFAULT_KEYS,
     ma_windows: Sequence[int] = (20, 50),
     volatility_window: int = 20,
     rsi_period: int = 14,
     volume_window: int = 30,
     factor: float = 2.0,
-    keys: Sequence[str] = DEFAULT_KEYS,
+    return_digits: int = 4,
+    rounded_spike: bool = False,
 ) -> DataFrame:
-    """One wide row per bar with every indicator, in a single pass.
+    """Every indicator for every row, in one pass over each series.
 
     Returns and RSI are defined over the rows that have a return (or a close
-    change); to give them per bar without a join, each row carries a running
-    count of such rows and the deviation and RSI frames are range frames over
-    that count.  A row without a return has a null return, which the
-    aggregates skip, so every frame holds exactly the last N defined values.
+    change).  To give them per row without a join, each row carries a running
+    count of such rows, and the deviation and RSI frames are range frames over
+    that count.  A row without a return has a null return, which aggregates
+    skip, so every frame holds exactly the last N defined values.
+
+    The output has the key columns, ``date``, ``close_price``, ``volume``,
+    ``ma_<n>``, ``daily_return_pct``, ``volatility``, ``rsi_14``,
+    ``avg_vol_30d``, ``vol_ratio`` and ``spike``.  With ``rounded_spike`` the
+    spike rule tests the rounded ratio (``> factor``); otherwise it tests the
+    volume against the unrounded mean.
     """
     w = series_window(*keys)
     previous = F.lag("close_price").over(w)
@@ -222,17 +230,42 @@ def bar_features(
         _rsi_value(F.avg(gain).over(by_delta), F.avg(loss).over(by_delta)),
     )
     avg_volume = F.col("_avg_volume")
-    spike = F.coalesce(
-        (avg_volume != 0) & (F.col("volume") > F.lit(float(factor)) * avg_volume), F.lit(False)
-    )
+    ratio = round_half_away(safe_divide(F.col("volume"), avg_volume), 2)
+    if rounded_spike:
+        spike = F.coalesce(ratio > F.lit(float(factor)), F.lit(False))
+    else:
+        spike = F.coalesce(
+            (avg_volume != 0) & (F.col("volume") > F.lit(float(factor)) * avg_volume), F.lit(False)
+        )
     return base.select(
         *keys,
-        *[c for c in ("date", "close_price") if c not in keys],
+        *[c for c in ("date", "close_price", "volume") if c not in keys],
         *[round_half_away(f"_ma_{n}", 2).alias(f"ma_{n}") for n in ma_windows],
-        round_half_away(F.col("_ret") * 100.0, 4).alias("daily_return_pct"),
-        round_half_away(volatility * 100.0, 4).alias("volatility_20d"),
+        round_half_away(F.col("_ret") * 100.0, return_digits).alias("daily_return_pct"),
+        round_half_away(volatility * 100.0, return_digits).alias("volatility"),
         round_half_away(rsi_raw, 2).alias("rsi_14"),
         round_half_away(avg_volume, 0).alias("avg_vol_30d"),
-        round_half_away(safe_divide(F.col("volume"), avg_volume), 2).alias("vol_ratio"),
+        ratio.alias("vol_ratio"),
         spike.alias("spike"),
     )
+
+
+def bar_features(bars: DataFrame) -> DataFrame:
+    """One wide feature row per bar over the whole history.
+
+    Moving averages, return and 20-row volatility (4 decimals), RSI, trailing
+    mean volume, volume ratio and the strict spike flag.
+    """
+    return series_features(bars).select(
+        "symbol",
+        "date",
+        "close_price",
+        "ma_20",
+        "ma_50",
+        "daily_return_pct",
+        F.col("volatility").alias("volatility_20d"),
+        "rsi_14",
+        "avg_vol_30d",
+        "vol_ratio",
+        "spike",
+    )

@@ -8,7 +8,6 @@ scan and filters reach it as pushed predicates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlytics.schema import TABLE_SCHEMAS
 
@@ -18,12 +17,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan table ``name`` of ``tables_dir`` with its declared column types."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    """Scan table ``name`` of ``tables_dir`` with its declared schema.
+
+    An explicit schema skips footer inference and fixes the column types the
+    operators rely on.
+    """
     schema = TABLE_SCHEMAS.get(name)
-    if schema is None:
-        return df
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def read_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,0 +1,103 @@
+"""Batch-id-versioned snapshots: the state behind the continuous jobs.
+
+A snapshot folder is named ``b-<batch id>``; the newest finished one (with
+Spark's ``_SUCCESS`` marker) is the current state.  Merging micro-batch ``n``
+reads the current snapshot, combines it with the batch and writes ``b-<n>``.
+If the current snapshot already has id ``n`` or later, the batch was merged
+before the restart and is skipped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from barlytics.sources.storage import SUCCESS_MARK, _hadoop_fs
+
+PREFIX = "b-"
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """(batch id, folder) of the newest finished snapshot under ``path``."""
+    fs, hpath = _hadoop_fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    best = None
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(PREFIX)):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARK)):
+            continue
+        batch = int(name[len(PREFIX):])
+        if best is None or batch > best[0]:
+            best = (batch, f"{path.rstrip('/')}/{name}")
+    return best
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current state, or an empty frame of ``schema`` before the first batch."""
+    current = latest_snapshot(spark, path)
+    if current is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(current[1])
+
+
+def merge_batch(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    batch: DataFrame,
+    batch_id: int,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> bool:
+    """Merge one micro-batch into the snapshot at ``path``; False if already merged."""
+    current = latest_snapshot(spark, path)
+    if current is not None and current[0] >= batch_id:
+        return False
+    state = read_snapshot(spark, path, schema)
+    merged = merge(state, batch).select(*[f.name for f in schema.fields])
+    merged.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PREFIX}{batch_id:012d}")
+    return True
+
+
+def run_until_caught_up(
+    stream: DataFrame,
+    checkpoint: str,
+    handler: Callable[[DataFrame, int], None],
+    stop_after_batches: int | None = None,
+) -> None:
+    """Process everything available now, batch by batch, then return.
+
+    ``stop_after_batches`` stops the query after that many batches of this
+    run, as a stop at an arbitrary point would; a later call resumes from the
+    checkpoint.
+    """
+    seen = {"n": 0}
+
+    class _Stop(Exception):
+        pass
+
+    def guarded(df: DataFrame, batch_id: int) -> None:
+        if stop_after_batches is not None and seen["n"] >= stop_after_batches:
+            raise _Stop()
+        handler(df, batch_id)
+        seen["n"] += 1
+
+    query = (
+        stream.writeStream.foreachBatch(guarded)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    except Exception:
+        if stop_after_batches is None:
+            raise
+    finally:
+        if query.isActive:
+            query.stop()
