@@ -12,18 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Ordering of rows within a series.
-SERIES_ORDER = [
-    F.col("date").asc_nulls_last(),
-    F.col("close_price").asc_nulls_first(),
-    F.col("volume").asc_nulls_first(),
-]
+def series_order() -> list[Column]:
+    """Ordering of rows within a series: date (nulls last), then close and volume (nulls first)."""
+    return [
+        F.col("date").asc_nulls_last(),
+        F.col("close_price").asc_nulls_first(),
+        F.col("volume").asc_nulls_first(),
+    ]
 
 
 def series_window(*partition_cols: str | Column) -> WindowSpec:
-    """Window over one series: partitioned by symbol (plus any extra keys)."""
+    """Window over one series: partitioned by symbol, or by the given keys."""
     keys = list(partition_cols) or ["symbol"]
-    return Window.partitionBy(*keys).orderBy(*SERIES_ORDER)
+    return Window.partitionBy(*keys).orderBy(*series_order())
 
 
 def trailing(window: WindowSpec, rows: int) -> WindowSpec:
