@@ -192,6 +192,7 @@ def series_features(
     factor: float = 2.0,
     return_digits: int = 4,
     rounded_spike: bool = False,
+    counters: bool = False,
 ) -> DataFrame:
     """Every indicator for every row, in one pass over each series.
 
@@ -217,8 +218,10 @@ def series_features(
         (F.col("close_price") - previous).alias("_delta"),
         F.avg("volume").over(trailing(w, volume_window)).alias("_avg_volume"),
     )
-    base = base.withColumn("_ret_no", F.count("_ret").over(running(w))).withColumn(
-        "_delta_no", F.count("_delta").over(running(w))
+    base = (
+        base.withColumn("_ret_no", F.count("_ret").over(running(w)))
+        .withColumn("_delta_no", F.count("_delta").over(running(w)))
+        .withColumn("_pos", F.row_number().over(w))
     )
     by_ret = Window.partitionBy(*keys).orderBy("_ret_no").rangeBetween(1 - volatility_window, 0)
     by_delta = Window.partitionBy(*keys).orderBy("_delta_no").rangeBetween(1 - rsi_period, 0)
@@ -247,6 +250,7 @@ def series_features(
         round_half_away(avg_volume, 0).alias("avg_vol_30d"),
         ratio.alias("vol_ratio"),
         spike.alias("spike"),
+        *([F.col("_pos"), F.col("_ret_no"), F.col("_delta_no")] if counters else []),
     )
 
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlytics.operators import indicators, quality, summaries
+from barlytics.functions.series import round_half_away
 from barlytics.plans.jobs import job_folder
 from barlytics.schema import BAR_COLUMNS, BAR_SCHEMA
 from barlytics.sources import staged, storage, vendor
+from barlytics.sources.workspace import materialize
 from barlytics.sources.tables import (
     read_bars,
     read_fetch_requests,
@@ -75,7 +77,7 @@ def merge_into_latest(spark: SparkSession, path: str, updates: DataFrame, bucket
         touched = updates.select("bucket").distinct()
         existing = current.join(touched, "bucket", "left_semi").drop("bucket")
         merged = vendor.merge_latest(existing, updates.drop("bucket")).withColumn("bucket", bucket)
-        merged = merged.checkpoint()
+        merged = materialize(merged, "latest_merge")
     else:
         merged = updates
     storage.replace_partitions(merged, path, "bucket", "symbol", "date")
@@ -197,7 +199,7 @@ def load_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_folder(spark, "load_clean_lines", tables_dir)
     storage.write_versioned(staged.quarantine_bad_lines(lines), f"{folder}/quarantine")
     rows = staged.clean_rows(lines)
-    storage.replace_partitions(rows, f"{folder}/loaded", "drop_id", "file_name", "line_no")
+    storage.replace_partitions(rows, f"{folder}/loaded", "drop_id", "file_name")
     schema = T.StructType(
         [
             T.StructField("drop_id", T.StringType()),
@@ -227,7 +229,7 @@ def reload_stock_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     storage.write_versioned(staged.drops_without_files(lines), f"{folder}/errors")
     if not storage.path_exists(spark, table):
         spark.createDataFrame([], LOADED_SCHEMA).write.partitionBy("drop_id").parquet(table)
-    storage.replace_partitions(rows, table, "drop_id", "symbol", "date")
+    storage.replace_partitions(rows, table, "drop_id", "symbol")
     loaded = spark.read.schema(LOADED_SCHEMA).parquet(table)
     storage.write_versioned(summaries.row_count(loaded), f"{folder}/report_rows")
     storage.write_versioned(summaries.symbol_coverage(loaded), f"{folder}/report_coverage")
@@ -263,12 +265,19 @@ def feature_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     bars = read_bars(spark, tables_dir)
     folder = job_folder(spark, "feature_report", tables_dir)
+    # One pass of the series windows feeds three reports; the features are
+    # checkpointed so each report reads them instead of recomputing them.
+    feats = materialize(indicators.series_features(bars), "features")
     reports = {
         "price_summary": summaries.price_summary(bars),
-        "moving_averages": indicators.moving_averages(bars),
-        "returns_volatility": indicators.returns_volatility(bars),
+        "moving_averages": feats.select("symbol", "date", "close_price", "ma_20", "ma_50"),
+        "returns_volatility": feats.where(F.col("daily_return_pct").isNotNull()).select(
+            "symbol", "date", "close_price", "daily_return_pct", F.col("volatility").alias("volatility_20d")
+        ),
         "top_volume_spikes": indicators.top_volume_spikes(bars),
-        "rsi_14": indicators.rsi(bars),
+        "rsi_14": feats.where(F.col("rsi_14").isNotNull()).select(
+            "symbol", "date", round_half_away("close_price", 2).alias("close_price"), "rsi_14"
+        ),
     }
     counts = []
     for name, df in reports.items():

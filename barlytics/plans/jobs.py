@@ -70,7 +70,9 @@ def bar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide feature row per bar, stored clustered by symbol and sorted by date."""
     feats = indicators.bar_features(read_bars(spark, tables_dir))
     path = job_folder(spark, "bar_features", tables_dir)
-    ordered = feats.repartitionByRange("symbol", "date").sortWithinPartitions("symbol", "date")
+    # The feature windows already hash-partition rows by symbol, so sorting
+    # within partitions clusters each symbol in one file without a shuffle.
+    ordered = feats.sortWithinPartitions("symbol", "date")
     storage.write_versioned(ordered, path)
     return storage.read_versioned(spark, path)
 
@@ -259,7 +261,9 @@ def dashboard_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     storage.write_versioned(summaries.list_symbols(bars).coalesce(1), f"{folder}/symbols")
     storage.write_versioned(summaries.date_bounds(bars), f"{folder}/date_bounds")
     views = dashboard.dashboard_views(read_view_requests(spark, tables_dir), bars)
-    ordered = views.repartitionByRange("request_id", "date").sortWithinPartitions("request_id", "date")
+    # A request's rows are bounded by one symbol's history, so hashing on the
+    # request id balances the files without sampling the computed rows.
+    ordered = views.repartition("request_id").sortWithinPartitions("request_id", "date")
     storage.write_versioned(ordered, f"{folder}/views")
     return storage.read_versioned(spark, f"{folder}/views")
 

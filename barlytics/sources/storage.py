@@ -155,16 +155,16 @@ def ensure_bar_table(spark: SparkSession, path: str, extra: T.StructType | None
     return read_versioned(spark, path, schema)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str, *order_cols: str) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_col: str, *spread_cols: str) -> None:
     """Overwrite only the partitions of ``path`` that ``df`` has rows for.
 
     Partitions without new rows keep their previous files, so a drop that
-    fails to load leaves its earlier rows in place.  Range partitioning on the
-    partition column and ``order_cols`` lets a large partition be written by
-    several tasks.
+    fails to load leaves its earlier rows in place.  Rows are hashed on the
+    partition column and ``spread_cols``, so a large partition is written by
+    several tasks while each task writes few partitions.
     """
     (
-        df.repartitionByRange(partition_col, *order_cols)
+        df.repartition(partition_col, *spread_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

@@ -41,3 +41,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A path unique to this call, for scratch output of one run."""
     return work_path(spark, *parts, f"run-{uuid.uuid4().hex}")
+
+
+def materialize(df, name: str = "table"):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the input only
+    once, and the written table survives the loss of any executor.
+    """
+    path = run_path(df.sparkSession, "materialized", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
