@@ -137,8 +137,12 @@ def write_bars_parquet(bars: DataFrame, path: str) -> str:
     in order inside the files, so Parquet min/max statistics let symbol and
     date filters skip row groups and files.
     """
-    ordered = bars.select(*BAR_COLUMNS).repartitionByRange("symbol", "date").sortWithinPartitions(
-        "symbol", "date", "close_price", "volume"
+    layout = [F.col("symbol").asc_nulls_first(), F.col("date").asc_nulls_last()]
+    ordered = bars.select(*BAR_COLUMNS).repartitionByRange(*layout).sortWithinPartitions(
+        F.col("symbol").asc_nulls_first(),
+        F.col("date").asc_nulls_last(),
+        F.col("close_price").asc_nulls_first(),
+        F.col("volume").asc_nulls_first(),
     )
     return write_versioned(ordered, path)
 
