@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 from barlytics.operators import indicators, quality, summaries
 from barlytics.functions.series import round_half_away
 from barlytics.plans.jobs import job_folder
-from barlytics.schema import BAR_COLUMNS, BAR_SCHEMA
+from barlytics.schema import BAR_COLUMNS, BAR_SCHEMA, LATEST_BAR_SCHEMA
 from barlytics.sources import staged, storage, vendor
+from barlytics.sources.bucketed import BucketedTable
 from barlytics.sources.workspace import materialize
 from barlytics.sources.tables import (
     read_bars,
@@ -55,32 +56,26 @@ def fetch_and_stage(
     return staged_bars
 
 
-def upsert_latest_bars(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+def upsert_latest_bars(spark: SparkSession, tables_dir: str, buckets: int = 32) -> DataFrame:
     """Merge all downloads into the latest-bars table keyed by (symbol, date).
 
-    The table is partitioned by a hash bucket of the symbol; a merge reads and
-    rewrites only the buckets the new downloads touch, and the rows to write
-    are checkpointed first, so the job never overwrites files it is reading.
+    The table is stored in hash buckets of the symbol; a merge reads and
+    rewrites only the buckets the new downloads touch, and switches to the
+    new version by writing a small manifest last, so a failed merge leaves
+    the previous table readable.
     """
     updates = vendor.latest_bars_with_time(read_vendor_frames(spark, tables_dir))
     path = f"{job_folder(spark, 'upsert_latest_bars', tables_dir)}/latest"
-    merge_into_latest(spark, path, updates, buckets)
-    return spark.read.parquet(path).select(*BAR_COLUMNS, "fetch_id")
+    table = merge_into_latest(spark, path, updates, buckets)
+    return table.read().select(*BAR_COLUMNS, "fetch_id")
 
 
-def merge_into_latest(spark: SparkSession, path: str, updates: DataFrame, buckets: int) -> None:
+def merge_into_latest(spark: SparkSession, path: str, updates: DataFrame, buckets: int = 32) -> BucketedTable:
     """Merge latest-bar rows (with ``fetched_at``) into the bucketed table at ``path``."""
-    bucket = F.pmod(F.xxhash64("symbol"), F.lit(buckets))
-    updates = updates.withColumn("bucket", bucket)
-    if storage.path_exists(spark, path):
-        current = spark.read.parquet(path)
-        touched = updates.select("bucket").distinct()
-        existing = current.join(touched, "bucket", "left_semi").drop("bucket")
-        merged = vendor.merge_latest(existing, updates.drop("bucket")).withColumn("bucket", bucket)
-        merged = materialize(merged, "latest_merge")
-    else:
-        merged = updates
-    storage.replace_partitions(merged, path, "bucket", "symbol", "date")
+    table = BucketedTable(spark, path, LATEST_BAR_SCHEMA, "symbol", buckets)
+    current = table.version()
+    table.merge(updates, 0 if current is None else current + 1, vendor.merge_latest)
+    return table
 
 
 def resume_fetch_ingest(

@@ -92,3 +92,10 @@ TABLE_SCHEMAS = {
     "staged_lines": STAGED_LINE_SCHEMA,
     "view_requests": VIEW_REQUEST_SCHEMA,
 }
+
+# The latest-bars table: one row per (symbol, date) with the winning download
+# and its time, so later merges can compare deliveries.
+LATEST_BAR_SCHEMA = T.StructType(
+    BAR_SCHEMA.fields
+    + [T.StructField("fetch_id", T.LongType()), T.StructField("fetched_at", T.TimestampType())]
+)

@@ -1,0 +1,124 @@
+"""A keyed table stored in hash buckets, merged bucket by bucket.
+
+Rows are assigned to ``buckets`` hash buckets of a key column.  A merge reads
+only the buckets its new rows touch, combines them with the new rows, and
+writes those buckets as a new version; a small manifest (one row per bucket,
+naming the folder that holds its current rows) is written last.  Readers
+follow the newest finished manifest, so a merge that fails part-way leaves
+the table as it was, and a merge never rewrites buckets it does not touch.
+
+Merges carry a version number.  A merge whose version is not newer than the
+table's is skipped, so replaying a micro-batch after a restart does nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from barlytics.sources.storage import SUCCESS_MARK, _hadoop_fs
+
+BUCKET = "bucket"
+MANIFEST_SCHEMA = T.StructType(
+    [T.StructField(BUCKET, T.IntegerType()), T.StructField("folder", T.StringType())]
+)
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int = 32):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+
+    def _bucket_of(self):
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def manifest(self) -> tuple[int, dict[int, str]] | None:
+        """(version, bucket -> folder) of the newest finished manifest."""
+        fs, root = _hadoop_fs(self.spark, f"{self.path}/manifest")
+        if not fs.exists(root):
+            return None
+        jvm = self.spark.sparkContext._jvm
+        best = None
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v-") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARK)):
+                v = int(name[2:])
+                best = v if best is None or v > best else best
+        if best is None:
+            return None
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.path}/manifest/v-{best:012d}").collect()
+        return best, {r[BUCKET]: r["folder"] for r in rows}
+
+    def _written_buckets(self, data: str) -> set[int]:
+        fs, root = _hadoop_fs(self.spark, f"{self.path}/{data}")
+        if not fs.exists(root):
+            return set()
+        prefix = f"{BUCKET}="
+        return {
+            int(st.getPath().getName()[len(prefix):])
+            for st in fs.listStatus(root)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)
+        }
+
+    def version(self) -> int | None:
+        m = self.manifest()
+        return None if m is None else m[0]
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{f}" for f in folders])
+
+    def read(self) -> DataFrame:
+        m = self.manifest()
+        return self._read_folders([] if m is None else sorted(m[1].values()))
+
+    def read_buckets(self, buckets: list[int]) -> DataFrame:
+        """Current rows of the given buckets only."""
+        m = self.manifest()
+        mapping = {} if m is None else m[1]
+        return self._read_folders([mapping[b] for b in buckets if b in mapping])
+
+    def buckets_of(self, df: DataFrame) -> list[int]:
+        """Buckets that rows of ``df`` fall in (at most ``buckets`` values)."""
+        return sorted(r[BUCKET] for r in df.select(self._bucket_of().alias(BUCKET)).distinct().collect())
+
+    def merge(
+        self,
+        updates: DataFrame,
+        version: int,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        touched: list[int] | None = None,
+    ) -> bool:
+        """Merge ``updates`` as ``version``; False when that version is already in.
+
+        ``touched`` names the buckets to rewrite when it is not just the
+        buckets of ``updates`` (a bucket can be rewritten to hold no rows).
+        """
+        current = self.manifest()
+        if current is not None and current[0] >= version:
+            return False
+        mapping = {} if current is None else dict(current[1])
+        tagged = updates.withColumn(BUCKET, self._bucket_of())
+        if touched is None:
+            touched = self.buckets_of(updates)
+        existing = self._read_folders([mapping[b] for b in touched if b in mapping])
+        cols = [f.name for f in self.schema.fields]
+        merged = combine(existing, tagged.drop(BUCKET)).select(*cols).withColumn(BUCKET, self._bucket_of())
+        data = f"data/v-{version:012d}"
+        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.path}/{data}")
+        written = self._written_buckets(data)
+        for b in touched:
+            if b in written:
+                mapping[b] = f"{data}/{BUCKET}={b}"
+            else:
+                mapping.pop(b, None)
+        manifest = self.spark.createDataFrame(sorted(mapping.items()), MANIFEST_SCHEMA)
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/manifest/v-{version:012d}")
+        return True

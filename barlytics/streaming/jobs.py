@@ -13,23 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlytics.operators.indicators import all_volume_spikes
-from barlytics.schema import BAR_COLUMNS, BAR_SCHEMA
+from barlytics.schema import BAR_COLUMNS, BAR_SCHEMA, LATEST_BAR_SCHEMA
 from barlytics.sources import vendor as V
+from barlytics.sources.bucketed import BucketedTable
 from barlytics.streaming.snapshots import merge_batch, read_snapshot, run_until_caught_up
 
-LATEST_STATE = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("open_price", T.DoubleType()),
-        T.StructField("high_price", T.DoubleType()),
-        T.StructField("low_price", T.DoubleType()),
-        T.StructField("close_price", T.DoubleType()),
-        T.StructField("volume", T.LongType()),
-        T.StructField("fetch_id", T.LongType()),
-        T.StructField("fetched_at", T.TimestampType()),
-    ]
-)
+LATEST_STATE = LATEST_BAR_SCHEMA
 
 FIRST_STATE = T.StructType(
     [
@@ -83,24 +72,19 @@ def _session(df: DataFrame) -> SparkSession:
 def stream_upsert_bars(vendor_stream: DataFrame, state: str, checkpoint: str, stop_after_batches=None) -> DataFrame:
     """Keep a latest-bars table current as vendor rows land.
 
-    Each batch is reduced to one winner per (symbol, date) and merged with the
-    table by the same rule as ``latest_bars``; since the rule picks a maximum,
-    the final table does not depend on arrival order or batch sizes.
+    Each batch is reduced to one winner per (symbol, date) and merged into
+    the hash buckets of the table it touches, by the same rule as
+    ``latest_bars``; since the rule picks a maximum, the final table does not
+    depend on arrival order or batch sizes.
     """
     spark = _session(vendor_stream)
+    table = BucketedTable(spark, state, LATEST_STATE, "symbol")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(
-            spark,
-            state,
-            LATEST_STATE,
-            V.latest_bars_with_time(batch),
-            batch_id,
-            lambda current, new: V.merge_latest(current, new),
-        )
+        table.merge(V.latest_bars_with_time(batch), batch_id, V.merge_latest)
 
     run_until_caught_up(vendor_stream, checkpoint, handle, stop_after_batches)
-    return read_snapshot(spark, state, LATEST_STATE).drop("fetched_at")
+    return table.read().drop("fetched_at")
 
 
 def _earliest(current: DataFrame, new: DataFrame) -> DataFrame:
@@ -117,20 +101,21 @@ def stream_first_deliveries(
 ) -> DataFrame:
     """Each (ticker, date) as its earliest download delivered it.
 
-    The state holds the keys already emitted with their earliest delivery; a
-    later batch only replaces a key's row if it brings an earlier download.
+    The state holds the keys already emitted with their earliest delivery,
+    in hash buckets of the ticker; a batch only rewrites the buckets it
+    touches, and a key's row changes only if a batch brings an earlier
+    download of it.
     """
     spark = _session(vendor_stream)
+    table = BucketedTable(spark, state, FIRST_STATE, "ticker")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = V.first_deliveries(batch)
         with_time = batch.groupBy("fetch_id").agg(F.first("fetched_at").alias("fetched_at"))
-        merge_batch(spark, state, FIRST_STATE, firsts.join(with_time, "fetch_id"), batch_id, _earliest)
+        table.merge(firsts.join(with_time, "fetch_id"), batch_id, _earliest)
 
     run_until_caught_up(vendor_stream, checkpoint, handle, stop_after_batches)
-    return read_snapshot(spark, state, FIRST_STATE).select(
-        "fetch_id", "ticker", "date", "open", "high", "low", "close", "volume"
-    )
+    return table.read().select("fetch_id", "ticker", "date", "open", "high", "low", "close", "volume")
 
 
 def _sum_fetch_counts(current: DataFrame, new: DataFrame) -> DataFrame:
@@ -180,29 +165,24 @@ def stream_volume_spikes(
 ) -> DataFrame:
     """Volume-spike alerts kept current as bars arrive, in any date order.
 
-    Arrived bars are appended per batch.  For the symbols a batch touches,
-    the alerts are recomputed over their whole stored history, so an alert
-    that a late, earlier-dated bar disqualifies is withdrawn.
+    Arrived bars are kept in hash buckets of the symbol.  For the buckets a
+    batch touches, the alerts are recomputed over the whole stored history of
+    their symbols, so an alert that a late, earlier-dated bar disqualifies is
+    withdrawn; other buckets are left as they are.
     """
     spark = _session(bar_stream)
-    bars_path = f"{state.rstrip('/')}/bars"
-    alerts_path = f"{state.rstrip('/')}/alerts"
+    bars = BucketedTable(spark, f"{state.rstrip('/')}/bars", BAR_SCHEMA, "symbol")
+    alerts = BucketedTable(spark, f"{state.rstrip('/')}/alerts", SPIKE_STATE, "symbol")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*BAR_COLUMNS).write.mode("overwrite").parquet(f"{bars_path}/b-{batch_id:012d}")
-        touched = batch.select("symbol").distinct()
-
-        def recompute(current: DataFrame, _: DataFrame) -> DataFrame:
-            history = spark.read.schema(BAR_SCHEMA).option("recursiveFileLookup", "true").parquet(bars_path)
-            cond = history["symbol"].eqNullSafe(touched["symbol"])
-            fresh = all_volume_spikes(history.join(touched, cond, "left_semi"))
-            kept = current.join(touched, current["symbol"].eqNullSafe(touched["symbol"]), "left_anti")
-            return kept.unionByName(fresh)
-
-        merge_batch(spark, alerts_path, SPIKE_STATE, touched, batch_id, recompute)
+        arrived = batch.select(*BAR_COLUMNS)
+        touched = bars.buckets_of(arrived)
+        bars.merge(arrived, batch_id, lambda current, new: current.unionByName(new), touched)
+        fresh = all_volume_spikes(bars.read_buckets(touched))
+        alerts.merge(fresh, batch_id, lambda _current, new: new, touched)
 
     run_until_caught_up(bar_stream, checkpoint, handle, stop_after_batches)
-    return read_snapshot(spark, alerts_path, SPIKE_STATE)
+    return alerts.read()
 
 
 def _union_views(current: DataFrame, new: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def test_upsert_merge_is_order_free(spark, tables_dir):
     late = frames.where(F.col("fetched_at") >= F.lit("2024-10-01").cast("timestamp"))
     early = frames.where(F.col("fetched_at") < F.lit("2024-10-01").cast("timestamp"))
     ingest.merge_into_latest(spark, path, vendor.latest_bars_with_time(late), buckets=4)
-    ingest.merge_into_latest(spark, path, vendor.latest_bars_with_time(early), buckets=4)
-    merged = spark.read.parquet(path).select(*BAR_COLUMNS, "fetch_id")
+    table = ingest.merge_into_latest(spark, path, vendor.latest_bars_with_time(early), buckets=4)
+    merged = table.read().select(*BAR_COLUMNS, "fetch_id")
     whole = vendor.latest_bars(frames)
     assert compare(merged.toPandas(), whole.toPandas()) is None
