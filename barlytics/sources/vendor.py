@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barlytics.schema import BAR_COLUMNS
 
 VENDOR_PRICES = ["open", "high", "low", "close"]
 VENDOR_FIELDS = ["open", "high", "low", "close", "volume"]
