@@ -155,16 +155,7 @@ def latest_bars(vendor: DataFrame) -> DataFrame:
     commutative, so merging downloads in any order or batches gives the same
     table.
     """
-    order = F.struct(has_price().alias("p"), F.col("fetched_at"), F.col("fetch_id"))
-    winner = F.max_by(F.struct(*[F.col(c) for c in VENDOR_FIELDS], F.col("fetch_id")), order)
-    merged = vendor.groupBy("ticker", "date").agg(winner.alias("_w"))
-    return merged.select(
-        F.col("ticker").alias("symbol"),
-        "date",
-        *[F.col(f"_w.{v}").alias(PRICE_RENAMES[v]) for v in VENDOR_PRICES],
-        F.col("_w.volume").alias("volume"),
-        F.col("_w.fetch_id").alias("fetch_id"),
-    )
+    return latest_bars_with_time(vendor).drop("fetched_at")
 
 
 def merge_latest(existing: DataFrame, latest: DataFrame) -> DataFrame:

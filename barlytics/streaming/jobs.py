@@ -104,15 +104,26 @@ def stream_first_deliveries(
     The state holds the keys already emitted with their earliest delivery,
     in hash buckets of the ticker; a batch only rewrites the buckets it
     touches, and a key's row changes only if a batch brings an earlier
-    download of it.
+    download of it.  Each batch also appends the keys it delivers for the
+    first time to an append-only log (``<state>/emitted``) for downstream
+    jobs; the returned table is the corrected earliest delivery per key.
     """
     spark = _session(vendor_stream)
-    table = BucketedTable(spark, state, FIRST_STATE, "ticker")
+    table = BucketedTable(spark, f"{state.rstrip('/')}/keys", FIRST_STATE, "ticker")
+    emitted = f"{state.rstrip('/')}/emitted"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = V.first_deliveries(batch)
         with_time = batch.groupBy("fetch_id").agg(F.first("fetched_at").alias("fetched_at"))
-        table.merge(firsts.join(with_time, "fetch_id"), batch_id, _earliest)
+        firsts = firsts.join(with_time, "fetch_id")
+        if table.version() is not None and table.version() >= batch_id:
+            return
+        # Keys never seen before are appended to the emitted log (one folder
+        # per batch, rewritten whole if the batch is replayed).
+        known = table.read_buckets(table.buckets_of(firsts)).select("ticker", "date")
+        fresh = firsts.join(known, ["ticker", "date"], "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{emitted}/b-{batch_id:012d}")
+        table.merge(firsts, batch_id, _earliest)
 
     run_until_caught_up(vendor_stream, checkpoint, handle, stop_after_batches)
     return table.read().select("fetch_id", "ticker", "date", "open", "high", "low", "close", "volume")
