@@ -174,3 +174,64 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, *spread_col
         .partitionBy(partition_col)
         .parquet(path)
     )
+
+
+COMBINED_MARK = "all_stocks"
+COMBINED_NAME = "all_stocks.csv"
+
+
+def _files_below(spark: SparkSession, data_dir: str) -> list[str]:
+    """Paths of all files below ``data_dir``, relative to it (names are metadata only)."""
+    fs, root = _hadoop_fs(spark, data_dir)
+    if not fs.exists(root):
+        return []
+    base = fs.makeQualified(root).toString().rstrip("/") + "/"
+    found = fs.listFiles(root, True)
+    out = []
+    while found.hasNext():
+        full = found.next().getPath().toString()
+        out.append(full[len(base):] if full.startswith(base) else full)
+    return out
+
+
+def choose_csv_files(spark: SparkSession, data_dir: str) -> list[str]:
+    """The CSV files a reload of ``data_dir`` reads.
+
+    Every ``.csv`` file whose path below ``data_dir`` does not mention
+    ``all_stocks`` is chosen; if there is none, the combined
+    ``all_stocks.csv`` (a file or a Spark output folder of that name) is
+    chosen instead.  Hidden files (names starting with ``_`` or ``.``) are
+    skipped.  Raises ``FileNotFoundError`` when nothing qualifies.
+    """
+    root = data_dir.rstrip("/")
+    files = [
+        f
+        for f in _files_below(spark, data_dir)
+        if f.endswith(".csv") and not any(part.startswith(("_", ".")) for part in f.split("/"))
+    ]
+    parts = [f for f in files if COMBINED_MARK not in f]
+    if parts:
+        return [f"{root}/{f}" for f in sorted(parts)]
+    combined = [f for f in files if f == COMBINED_NAME or f.startswith(COMBINED_NAME + "/")]
+    if combined:
+        return [f"{root}/{f}" for f in sorted(combined)]
+    raise FileNotFoundError(f"no CSV files to load under {data_dir}")
+
+
+def read_staged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars of the CSV files a reload of ``data_dir`` chooses, parsed strictly."""
+    return read_bars_csv(spark, choose_csv_files(spark, data_dir))
+
+
+def reload_bars(spark: SparkSession, bars: DataFrame, path: str) -> DataFrame:
+    """Replace the bar table at ``path`` with ``bars``; reruns give the same table.
+
+    The input is parsed and written in full to a staging folder first, so a
+    bad row fails the reload before the table is touched; the table then
+    switches to a new version holding exactly the staged rows.
+    """
+    from barlytics.sources.workspace import materialize
+
+    staged = materialize(bars.select(*BAR_COLUMNS), "reload_staging")
+    write_versioned(staged, path)
+    return read_bars_parquet(spark, path)

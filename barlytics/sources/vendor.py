@@ -14,10 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barlytics.schema import VENDOR_SCHEMA
+
 
 VENDOR_PRICES = ["open", "high", "low", "close"]
 VENDOR_FIELDS = ["open", "high", "low", "close", "volume"]
@@ -319,3 +321,33 @@ def reconcile_vendor_table(vendor: DataFrame, bars: DataFrame, tolerance: float
         .where(F.col("status").isNotNull())
         .select("symbol", "date", "status", table_close.alias("table_close"), vendor_close.alias("vendor_close"))
     )
+
+
+def ingest_raw_bars(
+    spark: SparkSession,
+    path: str,
+    symbols: Sequence[str] | None = None,
+    start="2020-01-01",
+    end="2024-12-31",
+) -> DataFrame:
+    """Vendor rows landed under ``path`` for a ticker list, dated in ``[start, end)``.
+
+    The end date is exclusive, as in the vendor's download requests; tickers
+    with no landed rows simply contribute nothing.  The scan is typed with the
+    vendor schema and the ticker and date filters reach it.
+    """
+    rows = spark.read.schema(VENDOR_SCHEMA).parquet(path)
+    cond = (F.col("date") >= F.lit(str(start)).cast("date")) & (F.col("date") < F.lit(str(end)).cast("date"))
+    if symbols is not None:
+        cond = cond & F.col("ticker").isin(list(symbols))
+    return rows.where(cond)
+
+
+def combine_bars(*frames: DataFrame) -> DataFrame:
+    """Stack per-ticker bar frames by column name, keeping repeated rows."""
+    if not frames:
+        raise ValueError("combine_bars needs at least one frame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
