@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlytics.functions.copies import EXTRA, collapse_repeats, expand_repeats
 from barlytics.functions.series import (
     round_half_away,
     running,
@@ -36,18 +37,23 @@ def moving_averages(
     digits: int = 2,
     keys: Sequence[str] = DEFAULT_KEYS,
     carry: Sequence[str] = ("symbol", "date", "close_price"),
+    expand: bool = True,
 ) -> DataFrame:
     """Trailing simple moving averages of close, one column ``ma_<n>`` per window.
 
     Short frames still give a value, so the first ``ma_50`` equals the first
-    close.  All frames share one sort of the series.
+    close.  All frames share one sort of the series.  Runs of repeated rows
+    are windowed collapsed (see ``barlytics.functions.copies``); with
+    ``expand=False`` the result stays collapsed, with ``_extra`` counts.
     """
     w = series_window(*keys)
     averages = [
         round_half_away(F.avg("close_price").over(trailing(w, n)), digits).alias(f"ma_{n}")
         for n in windows
     ]
-    return bars.select(*carry, *averages)
+    rows = collapse_repeats(bars, keys, max(windows))
+    out = rows.select(*carry, *averages, EXTRA)
+    return expand_repeats(out) if expand else out
 
 
 def returns_volatility(
@@ -68,15 +74,19 @@ def returns_volatility(
     """
     w = series_window(*keys)
     previous = F.lag("close_price").over(w)
-    with_ret = bars.withColumn("_ret", simple_return(F.col("close_price"), previous)).where(
+    rows = collapse_repeats(bars, keys, window + 1)
+    with_ret = rows.withColumn("_ret", simple_return(F.col("close_price"), previous)).where(
         F.col("_ret").isNotNull()
     )
-    return with_ret.select(
-        *carry,
-        round_half_away(F.col("_ret") * 100.0, digits).alias(return_col),
-        round_half_away(F.stddev_samp("_ret").over(trailing(w, window)) * 100.0, digits).alias(
-            volatility_col
-        ),
+    return expand_repeats(
+        with_ret.select(
+            *carry,
+            round_half_away(F.col("_ret") * 100.0, digits).alias(return_col),
+            round_half_away(F.stddev_samp("_ret").over(trailing(w, window)) * 100.0, digits).alias(
+                volatility_col
+            ),
+            EXTRA,
+        )
     )
 
 
@@ -95,6 +105,7 @@ def rsi(
     keys: Sequence[str] = DEFAULT_KEYS,
     carry: Sequence[str] = ("symbol", "date"),
     rsi_col: str = "rsi_14",
+    expand: bool = True,
 ) -> DataFrame:
     """Relative Strength Index from ``period``-row plain means (no smoothing).
 
@@ -104,7 +115,8 @@ def rsi(
     """
     w = series_window(*keys)
     _, delta = _close_change(w)
-    changes = bars.withColumn("_delta", delta).where(F.col("_delta").isNotNull())
+    rows = collapse_repeats(bars, keys, period + 1)
+    changes = rows.withColumn("_delta", delta).where(F.col("_delta").isNotNull())
     gain = F.when(F.col("_delta") > 0, F.col("_delta")).otherwise(F.lit(0.0))
     loss = F.when(F.col("_delta") < 0, -F.col("_delta")).otherwise(F.lit(0.0))
     frame = trailing(w, period)
@@ -113,13 +125,13 @@ def rsi(
         if close_digits is None
         else round_half_away("close_price", close_digits).alias("close_price")
     )
-    return changes.select(
+    out = changes.select(
         *carry,
         close,
-        round_half_away(_rsi_value(F.avg(gain).over(frame), F.avg(loss).over(frame)), digits).alias(
-            rsi_col
-        ),
+        round_half_away(_rsi_value(F.avg(gain).over(frame), F.avg(loss).over(frame)), digits).alias(rsi_col),
+        EXTRA,
     )
+    return expand_repeats(out) if expand else out
 
 
 def volume_ratios(
@@ -132,12 +144,15 @@ def volume_ratios(
 
     Adds the unrounded ``_avg_volume`` so callers can test spike rules on it,
     ``avg_vol_30d`` rounded to a whole number and ``vol_ratio``, the volume
-    divided by the unrounded mean, rounded to 2 decimals.
+    divided by the unrounded mean, rounded to 2 decimals.  Runs of repeated
+    rows come back collapsed, with ``_extra`` counting the rows a row also
+    stands for; pass the result through ``expand_repeats`` after filtering.
     """
     w = series_window(*keys)
     avg = F.avg("volume").over(trailing(w, window))
+    rows = collapse_repeats(bars, keys, window)
     return (
-        bars.select(*carry, avg.alias("_avg_volume"))
+        rows.select(*carry, avg.alias("_avg_volume"), EXTRA)
         .withColumn("avg_vol_30d", round_half_away("_avg_volume", 0))
         .withColumn("vol_ratio", round_half_away(safe_divide(F.col("volume"), F.col("_avg_volume")), 2))
     )
@@ -154,8 +169,8 @@ def all_volume_spikes(bars: DataFrame, window: int = 30, factor: float = 2.0) ->
     row, a symbol's first two rows can never qualify.
     """
     ratios = volume_ratios(bars, window)
-    return ratios.where(_strict_spike(factor)).select(
-        "symbol", "date", "volume", "avg_vol_30d", "vol_ratio"
+    return expand_repeats(
+        ratios.where(_strict_spike(factor)).select("symbol", "date", "volume", "avg_vol_30d", "vol_ratio", EXTRA)
     )
 
 
@@ -176,7 +191,7 @@ def top_volume_spikes(
     scoped = bars.where(F.col("date") > F.lit(after).cast("date"))
     spikes = volume_ratios(scoped, window).where(_strict_spike(factor))
     return (
-        spikes.select("symbol", "date", "volume", "avg_vol_30d", "vol_ratio")
+        expand_repeats(spikes.select("symbol", "date", "volume", "avg_vol_30d", "vol_ratio", EXTRA))
         .orderBy(F.col("vol_ratio").desc(), F.col("symbol").asc(), F.col("date").asc())
         .limit(k)
     )
@@ -210,9 +225,12 @@ def series_features(
     """
     w = series_window(*keys)
     previous = F.lag("close_price").over(w)
-    base = bars.select(
+    keep = max(*ma_windows, volume_window, volatility_window + 1, rsi_period + 1)
+    rows = collapse_repeats(bars, keys, keep)
+    base = rows.select(
         *keys,
         *[c for c in ("date", "close_price", "volume") if c not in keys],
+        EXTRA,
         *[F.avg("close_price").over(trailing(w, n)).alias(f"_ma_{n}") for n in ma_windows],
         simple_return(F.col("close_price"), previous).alias("_ret"),
         (F.col("close_price") - previous).alias("_delta"),
@@ -240,7 +258,7 @@ def series_features(
         spike = F.coalesce(
             (avg_volume != 0) & (F.col("volume") > F.lit(float(factor)) * avg_volume), F.lit(False)
         )
-    return base.select(
+    out = base.select(
         *keys,
         *[c for c in ("date", "close_price", "volume") if c not in keys],
         *[round_half_away(f"_ma_{n}", 2).alias(f"ma_{n}") for n in ma_windows],
@@ -251,7 +269,13 @@ def series_features(
         ratio.alias("vol_ratio"),
         spike.alias("spike"),
         *([F.col("_pos"), F.col("_ret_no"), F.col("_delta_no")] if counters else []),
+        EXTRA,
     )
+    if counters:
+        # Positions index the collapsed series; callers that look rows up by
+        # position keep the collapsed form and its ``_extra`` counts.
+        return out
+    return expand_repeats(out)
 
 
 def bar_features(bars: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.functions.copies import EXTRA, collapse_repeats, expand_repeats
 from barlytics.functions.ranking import competition_rank
 from barlytics.functions.series import series_window, simple_return
 
@@ -81,10 +82,14 @@ def approx_return_percentiles(
     rank error of about ``n / accuracy``.
     """
     w = series_window()
-    rets = bars.select(
-        "symbol",
-        (simple_return(F.col("close_price"), F.lag("close_price").over(w)) * 100.0).alias("_r"),
-    ).where(F.col("_r").isNotNull())
+    rows = collapse_repeats(bars, ("symbol",), 2)
+    rets = expand_repeats(
+        rows.select(
+            "symbol",
+            (simple_return(F.col("close_price"), F.lag("close_price").over(w)) * 100.0).alias("_r"),
+            EXTRA,
+        ).where(F.col("_r").isNotNull())
+    )
     agg = rets.groupBy("symbol").agg(
         F.count("_r").alias("n_returns"),
         F.percentile_approx("_r", list(quantiles), accuracy).alias("_q"),

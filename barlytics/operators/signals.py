@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlytics.functions.copies import EXTRA, collapse_repeats, expand_repeats
 from barlytics.functions.series import running, safe_divide, series_window, simple_return, trailing
 from barlytics.operators import indicators
 from barlytics.functions.series import round_half_away
@@ -20,8 +21,10 @@ def ma_crossovers(bars: DataFrame, fast: int = 20, slow: int = 50) -> DataFrame:
     """
     w = series_window()
     fast_col, slow_col = f"ma_{fast}", f"ma_{slow}"
+    # Repeated rows never cross (they repeat the state before them), so the
+    # crossings are found on the collapsed series.
     mas = indicators.moving_averages(
-        bars, (fast, slow), carry=("symbol", "date", "close_price", "volume")
+        bars, (fast, slow), carry=("symbol", "date", "close_price", "volume"), expand=False
     )
     state = F.when(F.col(fast_col) > F.col(slow_col), 1).when(F.col(fast_col) < F.col(slow_col), -1)
     with_state = mas.withColumn("_state", state)
@@ -56,7 +59,8 @@ def rsi_zone_runs(bars: DataFrame, period: int = 14, upper: float = 70.0, lower:
     series order; grouping on (symbol, run) then reuses the symbol exchange.
     """
     w = series_window()
-    rows = indicators.rsi(bars, period, carry=("symbol", "date", "volume"), close_digits=None)
+    # Collapsed RSI rows: a row standing for repeats adds them to its run's length.
+    rows = indicators.rsi(bars, period, carry=("symbol", "date", "volume"), close_digits=None, expand=False)
     zoned = rows.withColumn("_zone", rsi_zone("rsi_14", upper, lower)).withColumn(
         "_pos", F.row_number().over(w)
     )
@@ -66,7 +70,7 @@ def rsi_zone_runs(bars: DataFrame, period: int = 14, upper: float = 70.0, lower:
         F.first("_zone").alias("zone"),
         F.min_by("date", "_pos").alias("start_date"),
         F.max_by("date", "_pos").alias("end_date"),
-        F.count(F.lit(1)).alias("bars"),
+        F.sum(F.lit(1) + F.col(EXTRA)).cast("long").alias("bars"),
         F.max("rsi_14").alias("_max"),
         F.min("rsi_14").alias("_min"),
     )
@@ -87,12 +91,15 @@ def extreme_returns(bars: DataFrame, threshold: float = 0.5) -> DataFrame:
     reported in percent, unrounded, with the previous close beside it.
     """
     w = series_window()
-    with_prev = bars.withColumn("prev_close", F.lag("close_price").over(w))
+    rows = collapse_repeats(bars, ("symbol",), 2)
+    with_prev = rows.withColumn("prev_close", F.lag("close_price").over(w))
     ret = simple_return(F.col("close_price"), F.col("prev_close"))
-    return (
+    return expand_repeats(
         with_prev.withColumn("_ret", ret)
         .where(F.abs(F.col("_ret")) >= F.lit(float(threshold)))
-        .select("symbol", "date", "prev_close", "close_price", (F.col("_ret") * 100.0).alias("daily_return_pct"))
+        .select(
+            "symbol", "date", "prev_close", "close_price", (F.col("_ret") * 100.0).alias("daily_return_pct"), EXTRA
+        )
     )
 
 
@@ -105,7 +112,8 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     whose close set the peak in effect there.
     """
     w = series_window()
-    closes = bars.where(F.col("close_price").isNotNull())
+    # Repeats change neither the running peak nor the first row reaching a drawdown.
+    closes = collapse_repeats(bars.where(F.col("close_price").isNotNull()), ("symbol",), 1)
     peak = F.max("close_price").over(running(w))
     staged = (
         closes.withColumn("_peak", peak)
@@ -142,11 +150,14 @@ def spike_day_returns(bars: DataFrame, window: int = 30, factor: float = 2.0) ->
     w = series_window()
     avg = F.avg("volume").over(trailing(w, window))
     ret = simple_return(F.col("close_price"), F.lag("close_price").over(w))
-    staged = bars.select("symbol", "date", "volume", avg.alias("_avg"), ret.alias("_ret"))
-    return staged.where(F.col("volume") > F.lit(float(factor)) * F.col("_avg")).select(
+    rows = collapse_repeats(bars, ("symbol",), window)
+    staged = rows.select("symbol", "date", "volume", avg.alias("_avg"), ret.alias("_ret"), EXTRA)
+    spikes = staged.where(F.col("volume") > F.lit(float(factor)) * F.col("_avg")).select(
         "symbol",
         "date",
         "volume",
         round_half_away(safe_divide(F.col("volume"), F.col("_avg")), 2).alias("vol_ratio"),
         round_half_away(F.col("_ret") * 100.0, 4).alias("daily_return_pct"),
+        EXTRA,
     )
+    return expand_repeats(spikes)
