@@ -1,7 +1,8 @@
 """Continuous jobs over landing tables, built on Structured Streaming.
 
 Each job reads a table as a file stream and merges every micro-batch into a
-maintained result with ``foreachBatch``.  Results are stored as snapshots
-named by batch id, so a batch replayed after a restart is recognised and not
-merged twice, and an interrupted write never replaces the last good snapshot.
+maintained result with ``foreachBatch``.  Results live in bucketed tables
+whose merges carry the batch id, so a batch replayed after a restart is
+recognised and not merged twice, and an interrupted merge never replaces the
+last good version.
 """

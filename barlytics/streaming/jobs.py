@@ -16,7 +16,7 @@ from barlytics.operators.indicators import all_volume_spikes
 from barlytics.schema import BAR_COLUMNS, BAR_SCHEMA, LATEST_BAR_SCHEMA
 from barlytics.sources import vendor as V
 from barlytics.sources.bucketed import BucketedTable
-from barlytics.streaming.snapshots import merge_batch, read_snapshot, run_until_caught_up
+from barlytics.streaming.runner import run_until_caught_up
 
 LATEST_STATE = LATEST_BAR_SCHEMA
 
@@ -143,10 +143,12 @@ def stream_download_counts(
 ) -> DataFrame:
     """Running per-ticker counts of delivered rows and downloads.
 
-    The state keeps one row per (ticker, download), so distinct downloads are
-    counted exactly across batches.
+    The state keeps one row per (ticker, download) in hash buckets of the
+    ticker, so distinct downloads are counted exactly across batches and a
+    batch rewrites only the buckets of the tickers it brings.
     """
     spark = _session(vendor_stream)
+    table = BucketedTable(spark, state, FETCH_COUNT_STATE, "ticker")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         per_fetch = batch.groupBy("ticker", "fetch_id").agg(
@@ -155,10 +157,10 @@ def stream_download_counts(
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
         )
-        merge_batch(spark, state, FETCH_COUNT_STATE, per_fetch, batch_id, _sum_fetch_counts)
+        table.merge(per_fetch, batch_id, _sum_fetch_counts)
 
     run_until_caught_up(vendor_stream, checkpoint, handle, stop_after_batches)
-    return download_totals(read_snapshot(spark, state, FETCH_COUNT_STATE))
+    return download_totals(table.read())
 
 
 def download_totals(per_fetch: DataFrame) -> DataFrame:
@@ -203,19 +205,21 @@ def _union_views(current: DataFrame, new: DataFrame) -> DataFrame:
 def stream_view_counts(request_stream: DataFrame, state: str, checkpoint: str, stop_after_batches=None) -> DataFrame:
     """Dashboard requests per ticker per UTC hour, counted as requests land.
 
-    The state keeps distinct (hour, ticker, request, session) tuples, so
-    repeated submits count once and late requests are still counted.
+    The state keeps distinct (hour, ticker, request, session) tuples in hash
+    buckets of the ticker, so repeated submits count once, late requests are
+    still counted, and a batch rewrites only the buckets it touches.
     """
     spark = _session(request_stream)
+    table = BucketedTable(spark, state, VIEW_STATE, "ticker")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tuples = batch.select(
             F.window("requested_at", "1 hour").start.alias("window_start"), "ticker", "request_id", "session_id"
         ).distinct()
-        merge_batch(spark, state, VIEW_STATE, tuples, batch_id, _union_views)
+        table.merge(tuples, batch_id, _union_views)
 
     run_until_caught_up(request_stream, checkpoint, handle, stop_after_batches)
-    return hourly_view_counts(read_snapshot(spark, state, VIEW_STATE))
+    return hourly_view_counts(table.read())
 
 
 def hourly_view_counts(tuples: DataFrame) -> DataFrame:
