@@ -260,11 +260,12 @@ def feature_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     bars = read_bars(spark, tables_dir)
     folder = job_folder(spark, "feature_report", tables_dir)
-    # One pass of the series windows feeds three reports; the features are
-    # checkpointed so each report reads them instead of recomputing them.
+    # One pass of the series windows feeds four reports (the features hold one
+    # row per bar with its symbol and close); they are written once and read
+    # by each report instead of being recomputed.
     feats = materialize(indicators.series_features(bars), "features")
     reports = {
-        "price_summary": summaries.price_summary(bars),
+        "price_summary": summaries.price_summary(feats),
         "moving_averages": feats.select("symbol", "date", "close_price", "ma_20", "ma_50"),
         "returns_volatility": feats.where(F.col("daily_return_pct").isNotNull()).select(
             "symbol", "date", "close_price", "daily_return_pct", F.col("volatility").alias("volatility_20d")

@@ -102,3 +102,15 @@ def test_upsert_merge_is_order_free(spark, tables_dir):
     merged = table.read().select(*BAR_COLUMNS, "fetch_id")
     whole = vendor.latest_bars(frames)
     assert compare(merged.toPandas(), whole.toPandas()) is None
+
+
+def test_feature_report_stores_the_five_reports(spark, tables_dir):
+    from barlytics.plans import jobs
+
+    summary = {r.report: r.rows for r in ingest.feature_report(spark, tables_dir).collect()}
+    folder = jobs.job_folder(spark, "feature_report", tables_dir)
+    for name in ["price_summary", "moving_averages", "returns_volatility", "top_volume_spikes", "rsi_14"]:
+        stored = storage.read_versioned(spark, f"{folder}/{name}").toPandas()
+        direct = getattr(jobs, name)(spark, tables_dir).toPandas()
+        assert summary[name] == len(direct)
+        assert compare(stored, direct) is None, name
