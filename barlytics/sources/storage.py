@@ -43,18 +43,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _row_tie():
+    """A per-row id taken right after the scan, used only to split ties.
+
+    Range partitioning puts equal keys in one partition, so a key repeated
+    very often would be written by one task; ordering ties by this id lets
+    the range bounds fall inside such a group.  The id depends only on how
+    the input files are split, which is the same when a task is rerun.
+    """
+    return F.monotonically_increasing_id()
+
+
 def write_symbol_csv(bars: DataFrame, path: str) -> None:
     """Headered CSV with all seven columns, one dataset per symbol under ``path``.
 
     Each symbol's files sit in their own folder (``ticker=<symbol>``; rows
     with a null symbol share one folder).  A copy of the symbol drives the
     folder split, so the ``symbol`` column stays in every file.  Rows are
-    range-partitioned by (symbol, date), so a symbol with very many rows is
-    written by several tasks while small symbols share a task.
+    range-partitioned by (symbol, date), with ties split by a row id, so a
+    symbol (or a repeated row) with very many rows is written by several tasks
+    while small symbols share a task.
     """
-    out = bars.select(*BAR_COLUMNS).withColumn("ticker", F.col("symbol"))
+    out = bars.select(*BAR_COLUMNS).withColumn("ticker", F.col("symbol")).withColumn("_tie", _row_tie())
     (
-        out.repartitionByRange("ticker", "date")
+        out.repartitionByRange("ticker", "date", "_tie")
+        .drop("_tie")
         .write.mode("overwrite")
         .options(**CSV_WRITE_OPTIONS)
         .partitionBy("ticker")
@@ -137,8 +150,9 @@ def write_bars_parquet(bars: DataFrame, path: str) -> str:
     in order inside the files, so Parquet min/max statistics let symbol and
     date filters skip row groups and files.
     """
-    layout = [F.col("symbol").asc_nulls_first(), F.col("date").asc_nulls_last()]
-    ordered = bars.select(*BAR_COLUMNS).repartitionByRange(*layout).sortWithinPartitions(
+    layout = [F.col("symbol").asc_nulls_first(), F.col("date").asc_nulls_last(), F.col("_tie")]
+    tagged = bars.select(*BAR_COLUMNS).withColumn("_tie", _row_tie())
+    ordered = tagged.repartitionByRange(*layout).drop("_tie").sortWithinPartitions(
         F.col("symbol").asc_nulls_first(),
         F.col("date").asc_nulls_last(),
         F.col("close_price").asc_nulls_first(),
