@@ -90,7 +90,9 @@ def resume_fetch_ingest(
     so no download is written twice or lost.  ``stop_after_batches`` stops
     the run early, as an interruption would.
     """
-    folder = job_folder(spark, "resume_fetch_ingest", tables_dir)
+    # Batch numbers depend on the batch length, so each length keeps its own
+    # landing table and done records.
+    folder = job_folder(spark, f"resume_fetch_ingest/{batch_days}d", tables_dir)
     landing, done = f"{folder}/landing", f"{folder}/done"
     fetches = read_fetch_requests(spark, tables_dir).where(F.col("status") == "ok")
     batch_no = F.floor(F.unix_date(vendor.utc_date(F.col("fetched_at"))) / F.lit(batch_days)).cast("long")
