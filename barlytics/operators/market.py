@@ -1,7 +1,7 @@
 """Market-wide views: calendar gaps, breadth and return distributions.
 
 The approximate operators use HyperLogLog and quantile sketches, so only
-small sketches cross the shuffle.  Where the contract asks for exact answers
+small sketches cross the shuffle.  Where exact answers are needed
 on small groups, the groups whose estimate is small are recounted exactly;
 those groups are small by construction, so the recount is cheap.
 """

@@ -84,10 +84,10 @@ def compare(spark_pdf: pd.DataFrame, ref_pdf: pd.DataFrame, rel: float = 1e-9, n
         return f"row counts differ: {len(a)} vs {len(b)}"
     near_rows = 0
     for x, y in zip(a, b):
-        verdicts = [_close(u, v, rel, near) for u, v in zip(x, y)]
-        if "bad" in verdicts:
+        outcomes = [_close(u, v, rel, near) for u, v in zip(x, y)]
+        if "bad" in outcomes:
             return f"rows differ: {x} vs {y}"
-        if "near" in verdicts:
+        if "near" in outcomes:
             near_rows += 1
     if near_rows > max(1, max_near_fraction * len(a)):
         return f"{near_rows} rows differ in the last rounded digit"
