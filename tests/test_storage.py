@@ -114,3 +114,23 @@ def test_feature_report_stores_the_five_reports(spark, tables_dir):
         direct = getattr(jobs, name)(spark, tables_dir).toPandas()
         assert summary[name] == len(direct)
         assert compare(stored, direct) is None, name
+
+
+def test_quarantine_jobs_store_their_side_tables(spark, odd_dir):
+    from barlytics.operators import quality
+    from barlytics.plans import jobs
+    from barlytics.sources.tables import read_bars
+
+    flags = jobs.bar_sanity_flags(spark, odd_dir)
+    folder = jobs.job_folder(spark, "bar_sanity_flags", odd_dir)
+    counts = {r.reason: r["count"] for r in storage.read_versioned(spark, f"{folder}/reason_counts").collect()}
+    expected = {r.reason: r["count"] for r in quality.sanity_reason_counts(quality.bar_sanity_flags(read_bars(spark, odd_dir))).collect()}
+    assert counts == expected and flags.count() > 0
+
+    bad = ingest.quarantine_bad_lines(spark, odd_dir)
+    qfolder = jobs.job_folder(spark, "quarantine_bad_lines", odd_dir)
+    stored = storage.read_versioned(spark, f"{qfolder}/quarantine")
+    assert stored.count() == bad.count() and "line" in stored.columns
+    loaded = storage.read_versioned(spark, f"{qfolder}/loaded")
+    bad_files = {(r.drop_id, r.file_name) for r in bad.select("drop_id", "file_name").distinct().collect()}
+    assert not bad_files & {(r.drop_id, r.file_name) for r in loaded.select("drop_id", "file_name").distinct().collect()}
