@@ -222,8 +222,10 @@ def reload_stock_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_staged_lines(spark, tables_dir)
     folder = job_folder(spark, "reload_stock_data", tables_dir)
     table = f"{folder}/stock_data"
-    rows = staged.reload_rows(lines).select("drop_id", *BAR_COLUMNS)
-    storage.write_versioned(staged.drops_without_files(lines), f"{folder}/errors")
+    # One row per staged file: chosen once, read by the load and the error report.
+    choice = materialize(staged.choose_staged_files(lines), "staged_choice")
+    rows = staged.reload_rows(lines, choice).select("drop_id", *BAR_COLUMNS)
+    storage.write_versioned(staged.drops_without_files(lines, choice), f"{folder}/errors")
     if not storage.path_exists(spark, table):
         spark.createDataFrame([], LOADED_SCHEMA).write.partitionBy("drop_id").parquet(table)
     storage.replace_partitions(rows, table, "drop_id", "symbol")
