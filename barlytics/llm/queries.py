@@ -12,8 +12,13 @@ import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from barlytics.llm.decontamination import contaminated
+from barlytics.llm.languages import identify
+from barlytics.llm.licences import scan_licences
+from barlytics.llm.likelihood import score_likelihood
 from barlytics.llm.mixing import mix_sources
+from barlytics.llm.neighbours import nearest
 from barlytics.llm.quality import score_quality
+from barlytics.llm.repeats import remove_repeats
 from barlytics.llm.simhash import near_duplicates
 from barlytics.llm.tokens import read_documents, write_tokens
 from barlytics.sources.tables import read_table
@@ -61,3 +66,36 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = _fold(4) == 2
     scored = score_quality(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a network trained on all documents foretells each document's words from both sides."""
+    return score_likelihood(read_table(spark, tables_dir, "documents"))
+
+
+def licence_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which licences each document names, and where."""
+    found = scan_licences(read_table(spark, tables_dir, "documents"))
+    places = F.col("phrase_starts")
+    return found.select(
+        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).cast("long").alias("first_word"), F.array_max(places).cast("long").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from two thirds of the labelled ones."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _fold(3) == 1
+    found = identify(docs, docs.where(~held_out).select("text", "lang"))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "sure")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth one."""
+    return nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words each document loses when passages of 20 words or more stay only where they occur first."""
+    return remove_repeats(read_table(spark, tables_dir, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")

@@ -89,16 +89,17 @@ class Words:
 
     def runs(self, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """For each run of ``n`` consecutive words of one text, its first word's index and its hash."""
-        if len(self) < n:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        last = len(self) - n + 1
+        whole, last = self.windows(n), max(len(self) - n + 1, 0)
         total, factor = np.zeros(last, np.uint64), 1
         for i in range(n):
             total += hashes[i : i + last] * np.uint64(factor)
             factor = factor * _Q & _MASK
-        whole = np.flatnonzero(self.text[:last] == self.text[n - 1 :])
         return whole, mix(total[whole])
 
+    def windows(self, n: int) -> np.ndarray:
+        """The first words of all runs of ``n`` consecutive words of one text."""
+        return np.flatnonzero(self.text[: max(len(self) - n + 1, 0)] == self.text[n - 1 :])
+
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of a 64-bit value over all bits."""
