@@ -31,7 +31,7 @@ def missing_days(bars: DataFrame) -> DataFrame:
     keyed = bars.where(F.col("symbol").isNotNull() & F.col("date").isNotNull()).select("symbol", "date")
     present = keyed.distinct()
     calendar = competition_rank(
-        present.select("date").distinct(), "date", rank_col="_pos", descending=False
+        bars.select("date").where(F.col("date").isNotNull()).distinct(), "date", rank_col="_pos", descending=False
     )
     calendar = F.broadcast(calendar)
     spans = present.groupBy("symbol").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))

@@ -83,12 +83,12 @@ def resume_fetch_ingest(
 ) -> DataFrame:
     """Ingest successful downloads in fetch-time batches, resumable after a stop.
 
-    Downloads are grouped into batches of ``batch_days`` days of
-    ``fetched_at`` and processed in time order.  A batch's rows are written to
-    its own landing folder (a rerun overwrites it), and only then are its
-    download ids recorded as done; a restart skips batches already recorded,
-    so no download is written twice or lost.  ``stop_after_batches`` stops
-    the run early, as an interruption would.
+    Downloads not yet recorded as done are grouped into batches of
+    ``batch_days`` days of ``fetched_at`` and processed in time order.  A
+    batch's rows are written to a folder of their own (a rerun overwrites it),
+    and only then are its download ids recorded; a restart takes up whatever is
+    not recorded, also downloads that landed late in a finished period.
+    ``stop_after_batches`` stops the run early, as an interruption would.
     """
     # Batch numbers depend on the batch length, so each length keeps its own
     # landing table and done records.
@@ -97,20 +97,18 @@ def resume_fetch_ingest(
     fetches = read_fetch_requests(spark, tables_dir).where(F.col("status") == "ok")
     batch_no = F.floor(F.unix_date(vendor.utc_date(F.col("fetched_at"))) / F.lit(batch_days)).cast("long")
     fetches = fetches.select("fetch_id", batch_no.alias("batch"))
-    # One row per batch: bounded by the fetch-time span divided by batch_days.
-    batches = [r["batch"] for r in fetches.select("batch").distinct().orderBy("batch").collect()]
-    finished = set()
+    recorded = spark.createDataFrame([], DONE_SCHEMA)
     if storage.path_exists(spark, done):
-        finished = {r["batch"] for r in spark.read.parquet(done).select("batch").distinct().collect()}
+        recorded = spark.read.schema(DONE_SCHEMA).parquet(done)
+    # One row per batch: bounded by the fetch-time span divided by batch_days.
+    pieces = {r["batch"]: r["piece"] + 1 for r in recorded.groupBy("batch").agg(F.max("piece").alias("piece")).collect()}
+    pending = materialize(fetches.join(recorded.select("fetch_id"), "fetch_id", "left_anti"), "pending_fetches")
+    batches = [r["batch"] for r in pending.select("batch").distinct().orderBy("batch").collect()]
     frames = read_vendor_frames(spark, tables_dir)
-    processed = 0
-    for b in batches:
-        if b in finished:
-            continue
-        if stop_after_batches is not None and processed >= stop_after_batches:
-            break
-        ids = fetches.where(F.col("batch") == b)
-        rows = frames.join(ids.select("fetch_id"), "fetch_id").select(
+    for b in batches[:stop_after_batches]:
+        ids = pending.where(F.col("batch") == b).select("fetch_id")
+        first, end = (F.timestamp_seconds(F.lit(n * batch_days * 86400)) for n in (b, b + 1))
+        rows = frames.where((F.col("fetched_at") >= first) & (F.col("fetched_at") < end)).join(ids, "fetch_id").select(
             "fetch_id",
             F.col("ticker").alias("symbol"),
             "date",
@@ -120,19 +118,22 @@ def resume_fetch_ingest(
             F.col("close").alias("close_price"),
             "volume",
         )
-        rows.write.mode("overwrite").parquet(f"{landing}/batch={b}")
-        ids.write.mode("overwrite").parquet(f"{done}/batch={b}")
-        processed += 1
+        part = f"batch={b}/piece={pieces.get(b, 0)}"
+        rows.write.mode("overwrite").parquet(f"{landing}/{part}")
+        ids.write.mode("overwrite").parquet(f"{done}/{part}")
     if not storage.path_exists(spark, landing):
-        return spark.createDataFrame([], _landing_schema())
-    return spark.read.schema(_landing_schema()).parquet(landing).drop("batch")
+        return spark.createDataFrame([], _landing_schema()).drop("batch", "piece")
+    return spark.read.schema(_landing_schema()).parquet(landing).drop("batch", "piece")
+
+
+DONE_SCHEMA = "fetch_id long, batch long, piece int"
 
 
 def _landing_schema() -> T.StructType:
     return T.StructType(
         [T.StructField("fetch_id", T.LongType())]
         + BAR_SCHEMA.fields
-        + [T.StructField("batch", T.LongType())]
+        + [T.StructField("batch", T.LongType()), T.StructField("piece", T.IntegerType())]
     )
 
 
@@ -189,14 +190,14 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every drop's valid lines loaded, bad lines set aside with reasons.
 
-    Loaded rows are written partitioned by drop, replacing only the drops
-    that have rows now.
+    Loaded rows are written partitioned by drop and replace all earlier rows of
+    the drops that have files to load, also of those whose lines are all bad.
     """
     lines = read_staged_lines(spark, tables_dir)
     folder = job_folder(spark, "load_clean_lines", tables_dir)
     storage.write_versioned(staged.quarantine_bad_lines(lines), f"{folder}/quarantine")
     rows = staged.clean_rows(lines)
-    storage.replace_partitions(rows, f"{folder}/loaded", "drop_id", "file_name")
+    storage.replace_partitions(rows, staged.choose_staged_files(lines).where(~F.col("missing")), f"{folder}/loaded", "drop_id", "file_name")
     schema = T.StructType(
         [
             T.StructField("drop_id", T.StringType()),
@@ -205,7 +206,7 @@ def load_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         ]
         + BAR_SCHEMA.fields
     )
-    return spark.read.schema(schema).parquet(f"{folder}/loaded").select(
+    return storage.read_partitions(spark, f"{folder}/loaded", schema).select(
         "drop_id", "file_name", "line_no", *BAR_COLUMNS
     )
 
@@ -228,8 +229,8 @@ def reload_stock_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     storage.write_versioned(staged.drops_without_files(lines, choice), f"{folder}/errors")
     if not storage.path_exists(spark, table):
         spark.createDataFrame([], LOADED_SCHEMA).write.partitionBy("drop_id").parquet(table)
-    storage.replace_partitions(rows, table, "drop_id", "symbol")
-    loaded = spark.read.schema(LOADED_SCHEMA).parquet(table)
+    storage.replace_partitions(rows, staged.loading_drops(lines, choice), table, "drop_id", "symbol")
+    loaded = storage.read_partitions(spark, table, LOADED_SCHEMA)
     storage.write_versioned(summaries.row_count(loaded), f"{folder}/report_rows")
     storage.write_versioned(summaries.symbol_coverage(loaded), f"{folder}/report_coverage")
     return loaded.select("drop_id", *BAR_COLUMNS)

@@ -76,12 +76,15 @@ def write_symbol_csv(bars: DataFrame, path: str) -> None:
 
 
 def write_combined_csv(bars: DataFrame, path: str) -> bool:
-    """All symbols as one headered CSV dataset; nothing is written for no rows.
+    """All symbols as one headered CSV dataset; no dataset is made for no rows.
 
-    Returns whether a dataset was written.
+    A dataset of an earlier run is then left without rows.  Returns whether any
+    were written.
     """
     out = bars.select(*BAR_COLUMNS)
     if out.isEmpty():
+        if path_exists(bars.sparkSession, path):
+            out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
         return False
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     return True
@@ -173,16 +176,29 @@ def ensure_bar_table(spark: SparkSession, path: str, extra: T.StructType | None
     return read_versioned(spark, path, schema)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str, *spread_cols: str) -> None:
-    """Overwrite only the partitions of ``path`` that ``df`` has rows for.
+#: Column that marks the one row of a partition that was replaced by nothing.
+EMPTIED = "_emptied"
 
-    Partitions without new rows keep their previous files, so a drop that
-    fails to load leaves its earlier rows in place.  Rows are hashed on the
+
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows that ``replace_partitions`` keeps at ``path``."""
+    marked = T.StructType(schema.fields + [T.StructField(EMPTIED, T.BooleanType())])
+    return spark.read.schema(marked).parquet(path).where(F.col(EMPTIED).isNull()).drop(EMPTIED)
+
+
+def replace_partitions(df: DataFrame, loaded: DataFrame, path: str, partition_col: str, *spread_cols: str) -> None:
+    """Overwrite the partitions of ``path`` that ``loaded`` names with the rows of ``df``.
+
+    ``loaded`` has one row per partition that loads now, also with no rows.
+    Other partitions keep their previous files, so a drop that fails to load
+    leaves its earlier rows in place.  Rows are hashed on the
     partition column and ``spread_cols``, so a large partition is written by
     several tasks while each task writes few partitions.
     """
+    emptied = loaded.select(partition_col).distinct().join(df.select(partition_col), partition_col, "left_anti")
     (
-        df.repartition(partition_col, *spread_cols)
+        df.unionByName(emptied.withColumn(EMPTIED, F.lit(True)), allowMissingColumns=True)
+        .repartition(partition_col, *spread_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

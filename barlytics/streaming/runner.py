@@ -25,13 +25,14 @@ def run_until_caught_up(
     run, as a stop at an arbitrary point would; a later call resumes from the
     checkpoint.
     """
-    seen = {"n": 0}
+    seen = {"n": 0, "stopped": False}
 
     class _Stop(Exception):
         pass
 
     def guarded(df: DataFrame, batch_id: int) -> None:
         if stop_after_batches is not None and seen["n"] >= stop_after_batches:
+            seen["stopped"] = True
             raise _Stop()
         handler(df, batch_id)
         seen["n"] += 1
@@ -45,7 +46,7 @@ def run_until_caught_up(
     try:
         query.awaitTermination()
     except Exception:
-        if stop_after_batches is None:
+        if not seen["stopped"]:
             raise
     finally:
         if query.isActive:
