@@ -21,14 +21,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyspark.sql.functions as F
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 
-from barlytics.llm.bitmap import build_bitmap, in_bitmap, split_by_ids
+from barlytics.llm.bitmap import build_bitmap, in_bitmap
 from barlytics.llm.words import Words, column_bytes, portions
 from barlytics.sources.workspace import materialize
 
-_SUFFIXES_AT_ONCE = 1 << 16
+_SUFFIXES_AT_ONCE = 1 << 14
 
 
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,9 +47,18 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return starts, anchor, by_word[anchor]
 
 
-def _anchor_hashes(docs: DataFrame, window: int) -> DataFrame:
+def _listed(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, wanted: bool = True) -> Iterator[pa.RecordBatch]:
+    """The rows whose ``doc_id``, in the first column, the bitmap lets pass, or the others; rows without an id are others."""
+    for batch in portions(batches):
+        ids = batch.column(0)
+        passed = in_bitmap(bitmap, pc.fill_null(ids, 0).to_numpy().view(np.uint64)) & pc.is_valid(ids).to_numpy(zero_copy_only=False)
+        if (passed == wanted).any():
+            yield batch.filter(pa.array(passed == wanted))
+
+
+def _anchor_hashes(docs: DataFrame, originals: Broadcast, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in _listed(batches, originals.value):
             _, anchor, hashes = _anchors(Words(*column_bytes(batch.column(1))), window)
             once = np.ones(len(anchor), bool)
             once[1:] = anchor[1:] != anchor[:-1]
@@ -58,12 +67,12 @@ def _anchor_hashes(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(run, "anchor long")
 
 
-def _suffixes(docs: DataFrame, bitmap: np.ndarray, window: int) -> DataFrame:
+def _suffixes(docs: DataFrame, originals: Broadcast, bitmap: np.ndarray, window: int) -> DataFrame:
     """``suffix`` (the window's words with one space between), ``doc_id`` and ``at`` (word number) where the anchor may repeat."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in _listed(batches, originals.value):
             words = Words(*column_bytes(batch.column(1)))
             starts, _, hashes = _anchors(words, window)
             starts = starts[in_bitmap(shared.value, hashes)]
@@ -122,17 +131,17 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     named = docs.where("doc_id is not null")
     # A later copy of a whole text goes whole, and can't be the first to hold anything.
-    digests = materialize(named.select("doc_id", F.md5("text").alias("digest")).where("digest is not null").distinct(), "text-digests")
+    digests = materialize(named.select("doc_id", F.unhex(F.md5("text")).alias("digest")).where("digest is not null").distinct(), "text-digests")
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("texts")).where("texts > 1")
     copies = materialize(digests.join(firsts, "digest").where("doc_id > first_id").select("doc_id").distinct(), "copied-ids")
-    listed, others = split_by_ids(named, copies)
-    originals = others.union(listed.join(copies, "doc_id", "left_anti"))
+    originals = digests.select("doc_id").join(copies, "doc_id", "left_anti")
+    originals = docs.sparkSession.sparkContext.broadcast(build_bitmap(originals, "doc_id"))  # a copy that passes by chance does no harm
 
-    repeated = _anchor_hashes(originals, window).groupBy("anchor").count().where("count > 1")
-    suffixes = materialize(_suffixes(originals, build_bitmap(repeated, "anchor"), window), "suffixes")
-    places = _later_leaves(suffixes)
-    removed = places.groupBy("doc_id").agg(F.collect_list("at").alias("places")).withColumn("whole", F.lit(False))
-    removed = materialize(removed.unionByName(copies.select("doc_id", F.array().cast("array<int>").alias("places"), F.lit(True).alias("whole"))), "removed-places")
+    repeated = _anchor_hashes(named, originals, window).groupBy("anchor").count().where("count > 1")
+    places = _later_leaves(_suffixes(named, originals, build_bitmap(repeated, "anchor"), window))
+    places = places.withColumn("whole", F.lit(False)).unionByName(copies.select("doc_id", F.lit(None).cast("int").alias("at"), F.lit(True).alias("whole")))
+    removed = materialize(places.groupBy("doc_id").agg(F.collect_list("at").alias("places"), F.max("whole").alias("whole")), "removed-places")
+    touched = docs.sparkSession.sparkContext.broadcast(build_bitmap(removed, "doc_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -152,7 +161,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.string()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_words", "n_removed", "kept", "kept_sha256"])
 
-    touched, untouched = split_by_ids(docs, removed)
-    all_docs = touched.join(removed, "doc_id", "left").unionByName(untouched, allowMissingColumns=True)
-    return all_docs.select("doc_id", "text", "places", "whole").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string, kept_sha256 string")
-
+    # Only the texts that lose words, and few others, are shuffled to meet their places.
+    result = "doc_id long, n_words long, n_removed long, kept string, kept_sha256 string"
+    changed = docs.mapInArrow(lambda batches: _listed(batches, touched.value), "doc_id long, text string").join(removed, "doc_id", "left")
+    unchanged = docs.select("doc_id", "text", F.lit(None).cast("array<int>").alias("places"), F.lit(False).alias("whole"))
+    unchanged = unchanged.mapInArrow(lambda batches: run(_listed(batches, touched.value, wanted=False)), result)
+    return changed.select("doc_id", "text", "places", "whole").mapInArrow(run, result).unionByName(unchanged)
