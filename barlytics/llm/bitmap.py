@@ -8,6 +8,7 @@ on the bitmap's size.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
@@ -33,3 +34,19 @@ def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """True where the table may hold the hash."""
     bit = hashes & np.uint64(len(bitmap) * 64 - 1)
     return (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two parts: rows whose id may be in ``ids``, and rows whose id is not.
+
+    Only the first part then needs a join with ``ids``, so the texts of the others
+    are not shuffled.  Rows without an id are in the second part.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(build_bitmap(ids.select(F.col(id_column).cast("long")), id_column))
+
+    @F.arrow_udf("boolean")
+    def listed(column: pa.Array) -> pa.Array:
+        return pa.array(in_bitmap(shared.value, column.to_numpy().view(np.uint64)))
+
+    may_be = F.col(id_column).isNotNull() & listed(F.coalesce(F.col(id_column).cast("long"), F.lit(0)))
+    return docs.where(may_be), docs.where(~may_be)

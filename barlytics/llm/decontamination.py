@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, Window
 
-from barlytics.llm.bitmap import build_bitmap, in_bitmap
+from barlytics.llm.bitmap import build_bitmap, in_bitmap, split_by_ids
 from barlytics.llm.words import ALPHANUMERIC, Words, column_bytes, portions
 from barlytics.sources.workspace import materialize
 
@@ -135,5 +135,5 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, id_
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "item_id", "score", "end_word"])
 
-    held = docs.join(pairs, "doc_id").select("doc_id", "text", "items").mapInArrow(run, "doc_id long, item_id long, score double, end_word int")
+    held = split_by_ids(docs, pairs)[0].join(pairs, "doc_id").select("doc_id", "text", "items").mapInArrow(run, "doc_id long, item_id long, score double, end_word int")
     return held.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "end_word")).alias("best")).select("doc_id", "item_id", "best.*")

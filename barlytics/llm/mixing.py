@@ -49,6 +49,28 @@ def fill_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFra
     return filled.unionByName(sources.where("weight <= 0 or weight is null").withColumn("target", F.lit(0.0))).drop("wanted")
 
 
+def _with_copies(docs: DataFrame, sized: DataFrame, weights, share: float, max_epochs: float) -> DataFrame:
+    """Adds ``copies`` and the source's figures to ``docs`` (``source``, ``size``, ``chance``, ``order_id``), whose sizes ``sized`` holds."""
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+    planned = fill_targets(weights(sources), share, max_epochs)
+    passes = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    planned = planned.select(F.col("source").alias("of_source"), "source_size", "target", F.floor(passes).alias("whole"), (F.col("target") - F.floor(passes) * F.col("source_size")).alias("more"), F.ceil(F.col("rows") / SLOT_ROWS).alias("slots"))
+    planned = materialize(planned, "source-targets")
+    slot = F.pmod("chance", "slots")
+
+    # A slot is a stretch of the random order.  Only the slot that the target ends in needs its documents in order.
+    slots = sized.join(planned, F.col("source").eqNullSafe(F.col("of_source"))).groupBy("of_source", slot.alias("slot")).agg(F.sum("size").alias("slot_size"), F.first("more").alias("more"))
+    before = F.coalesce(F.sum("slot_size").over(Window.partitionBy("of_source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    last = slots.withColumn("before", before).where("before <= more").groupBy(F.col("of_source").alias("source")).agg(F.max("slot").alias("last_slot"), F.max("before").alias("before"))
+    planned = materialize(planned.join(last, F.col("of_source").eqNullSafe(F.col("source"))).drop("source"), "last-slots")
+
+    placed = docs.join(planned, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("slot", slot)
+    outside = placed.where("slot <> last_slot").withColumn("extra", F.col("slot") < F.col("last_slot"))
+    so_far = F.sum("size").over(Window.partitionBy("source").orderBy("chance", "order_id", "size").rowsBetween(Window.unboundedPreceding, 0))
+    inside = placed.where("slot = last_slot").withColumn("extra", F.col("before") + so_far - F.col("size") / 2 <= F.col("more"))
+    return outside.unionByName(inside).withColumn("copies", (F.col("whole") + ((F.col("more") > 0) & F.col("extra")).cast("long")).cast("int"))
+
+
 def mix_sources(docs: DataFrame, weights=cycle_weights, share: float = 1.5, max_epochs: float = 2.0, seed: int = 11, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
     """``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken`` (words times copies).
 
@@ -58,25 +80,20 @@ def mix_sources(docs: DataFrame, weights=cycle_weights, share: float = 1.5, max_
     count once each and may differ in copies by one.  The order is drawn from
     ``seed`` and ``doc_id``, so reruns agree.  Other columns are ignored.
     """
-    chance = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    sized = docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"))
-    sized = materialize(sized.withColumn("chance", chance), "document-sizes")
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-    planned = fill_targets(weights(sources), share, max_epochs)
-    passes = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    planned = planned.withColumn("whole", F.floor(passes)).withColumn("more", F.col("target") - F.floor(passes) * F.col("source_size"))
-    planned = materialize(planned.withColumn("slots", F.ceil(F.col("rows") / SLOT_ROWS)), "source-targets")
+    sized = docs.select(F.col(id_column).alias("order_id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"), F.xxhash64(F.lit(seed), F.col(id_column)).alias("chance"))
+    sized = materialize(sized, "document-sizes")
+    mixed = _with_copies(sized, sized, weights, share, max_epochs)
+    return mixed.select(F.col("order_id").alias("doc_id"), "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
-    # A slot is a stretch of the random order.  Only the slot that the target ends in needs its documents in order.
-    placed = sized.join(planned.drop("weight", "rows"), sized["source"].eqNullSafe(planned["source"])).drop(planned["source"]).withColumn("slot", F.pmod("chance", "slots"))
-    slots = placed.groupBy("source", "slot").agg(F.sum("size").alias("slot_size"), F.first("more").alias("more"))
-    before = F.coalesce(F.sum("slot_size").over(Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    last = slots.withColumn("before", before).where(F.col("before") <= F.col("more")).groupBy("source").agg(F.max_by(F.struct(F.col("slot").alias("last_slot"), "before"), "slot").alias("last"))
-    last = materialize(last.select(F.col("source").alias("last_source"), "last.*"), "last-slots")
-    placed = placed.join(last, placed["source"].eqNullSafe(last["last_source"])).drop("last_source")
-    outside = placed.where("slot != last_slot").withColumn("extra", (F.col("slot") < F.col("last_slot")).cast("int"))
-    so_far = F.sum("size").over(Window.partitionBy("source").orderBy("chance", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
-    inside = placed.where("slot = last_slot").withColumn("extra", (F.col("before") + so_far - F.col("size") / 2 <= F.col("more")).cast("int"))
-    mixed = outside.unionByName(inside)
-    copies = F.col("whole") + F.when(F.col("more") > 0, F.col("extra")).otherwise(0)
-    return mixed.withColumn("copies", copies).select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+
+def repeat_documents(docs: DataFrame, weights=cycle_weights, share: float = 1.5, max_epochs: float = 2.0, seed: int = 11, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as ``mix_sources`` takes it, which may be never.
+
+    The number of copies follows from a document's source and place in the random
+    order, so texts are neither joined nor shuffled.
+    """
+    row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    row = row.select("row", F.col("row")[id_column].alias("order_id"), F.col("row")[source_column].alias("source"), word_count(F.col("row")[text_column]).alias("size"), F.xxhash64(F.lit(seed), F.col("row")[id_column]).alias("chance"))
+    sized = materialize(row.drop("row"), "document-sizes")
+    mixed = _with_copies(row, sized, weights, share, max_epochs).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -189,7 +189,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
             kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.list_(pa.binary())]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, kinds)], ["part", "piece", "tokens", "doc_ids", "doc_tokens", "zeros", "planes"])
 
-        for batch in portions(batches):
+        for batch in portions(batches, most=4 << 20):
             ids, counts = encoder.encode(batch.column(1))
             ids = np.insert(ids.astype(kind), np.cumsum(counts), kind(end_id))
             waiting.append((batch.column(0).to_pylist(), ids, counts + 1))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 _P = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _Q = 0xC2B2AE3D27D4EB4F
 _MASK = (1 << 64) - 1
-_WORDS_AT_ONCE = 1 << 17
+_WORDS_AT_ONCE = 1 << 14
 
 #: True for the bytes of words that white space (space, \t \n \v \f \r) separates.
 NOT_SPACE = np.ones(256, bool)
@@ -41,7 +41,7 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content[ends[0] : ends[-1]], ends - ends[0]
 
 
-def portions(batches: Iterator[pa.RecordBatch], text: int = 1, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterator[pa.RecordBatch], text: int = 1, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of few MB of text each, so that memory follows the longest text and not the row count."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)

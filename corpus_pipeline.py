@@ -11,8 +11,9 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
+from barlytics.llm.bitmap import split_by_ids
 from barlytics.llm.decontamination import contaminated
-from barlytics.llm.mixing import mix_sources
+from barlytics.llm.mixing import repeat_documents
 from barlytics.llm.quality import score_quality
 from barlytics.llm.queries import GOOD, encoded_documents
 from barlytics.llm.simhash import near_duplicates
@@ -22,7 +23,9 @@ from barlytics.sources.workspace import materialize
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose id is not in ``dropped``; rows without an id stay."""
-    return docs.join(materialize(dropped.select("doc_id").distinct(), "dropped-ids"), "doc_id", "left_anti").select(docs.columns)
+    dropped = materialize(dropped.select("doc_id").distinct(), "dropped-ids")
+    listed, others = split_by_ids(docs, dropped)
+    return others.unionByName(listed.join(dropped, "doc_id", "left_anti").select(docs.columns))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,9 +50,7 @@ def drop_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat each document as often as the mix of sources takes it, which may be never."""
-    copies = materialize(mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")), "copies")
-    times = docs.join(copies.withColumnRenamed("doc_id", "mixed_id"), F.col("doc_id").eqNullSafe(F.col("mixed_id"))).where("copies > 0")
-    return times.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    return repeat_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from barlytics.llm.mixing import mix_sources
+from barlytics.llm.mixing import mix_sources, repeat_documents
 from tests.llm.rows import documents, words
 
 
@@ -50,3 +50,11 @@ def test_reruns_agree_and_empty_table(spark):
     assert sorted(mix_sources(docs).collect()) == sorted(mix_sources(docs.repartition(5)).collect())
     assert mix_sources(docs.limit(0)).count() == 0
     assert {r.taken for r in mix_sources(docs.where("text is null")).collect()} == {0}
+
+
+def test_repeated_rows_match_the_copies(spark):
+    rng = random.Random(12)
+    docs = documents(spark, [None, *(" ".join(words(rng, rng.randint(0, 9))) for _ in range(400))], [rng.choice(["a", "b", None]) for _ in range(401)])
+    found = repeat_documents(docs)
+    assert found.columns == docs.columns
+    assert {r.doc_id: r["count"] for r in found.groupBy("doc_id").count().collect()} == {r.doc_id: r.copies for r in mix_sources(docs).collect() if r.copies}
