@@ -1,4 +1,4 @@
-"""A bitmap of hashes whose size is fixed beforehand, to leave out rows before a join.
+"""A bitmap of hashes whose size has a fixed bound, to leave out rows before a join.
 
 A hash that is in the table always passes.  Others pass by chance, more of them
 as the table grows; the join that follows drops those, so results never depend
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 
 #: 2**27 bits take 16 MB on the driver and in each Python worker, whatever the table's size.
 LOG2_BITS = 27
+#: A bitmap is halved while it keeps so many bits for each one that is set.
+BITS_PER_HASH = 256
 
 
 def build_bitmap(hashes: DataFrame, column: str, log2_bits: int = LOG2_BITS) -> np.ndarray:
@@ -27,6 +29,9 @@ def build_bitmap(hashes: DataFrame, column: str, log2_bits: int = LOG2_BITS) ->
     )
     bitmap = np.zeros(1 << (log2_bits - 6), np.uint64)
     bitmap[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    n = int(np.bitwise_count(rows["bits"].to_numpy().view(np.uint64)).sum())
+    while len(bitmap) > 1 and len(bitmap) * 32 >= n * BITS_PER_HASH:
+        bitmap = bitmap[: len(bitmap) // 2] | bitmap[len(bitmap) // 2 :]
     return bitmap
 
 
