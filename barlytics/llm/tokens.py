@@ -24,6 +24,8 @@ from barlytics.llm.words import Words, column_bytes, portions
 SHARD_TOKENS = 1 << 22
 #: Words whose ids a Python worker remembers.
 KNOWN_WORDS = 1 << 20
+#: New words that are encoded at once; the tokenizer takes some hundred bytes for each of their ids.
+WORDS_AT_ONCE = 1 << 13
 SHARD_SCHEMA = "part int, piece int, tokens long, doc_ids array<long>, doc_tokens array<long>, zeros array<long>, planes array<binary>"
 #: Stands between words that are encoded together.
 _BETWEEN = "\x00"
@@ -121,16 +123,19 @@ class WordEncoder:
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words in a row, and how many each has."""
         together = f" {_BETWEEN} ".join(words)
         ids = self._encode(together) if together.count(_BETWEEN) == len(words) - 1 and len(self.between) == 1 else None
         cuts = np.flatnonzero(ids == self.between[0]) if ids is not None else []
         if len(cuts) == len(words) - 1:
-            count = np.diff(np.concatenate(([-1], cuts, [len(ids)]))) - 1
-            ids = np.delete(ids, cuts)
-        else:  # a word holds the separator or its id
-            each = [self._encode(w) for w in words]
-            count, ids = np.array([len(e) for e in each]), np.concatenate(each)
+            return np.delete(ids, cuts), np.diff(np.concatenate(([-1], cuts, [len(ids)]))) - 1
+        each = [self._encode(w) for w in words]  # a word holds the separator or its id
+        return np.concatenate(each), np.array([len(e) for e in each])
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        parts = [self._encode_each(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        ids, count = (np.concatenate(p) for p in zip(*parts))
         start = len(self.ids) + np.cumsum(count) - count
         at = np.searchsorted(self.hashes, hashes)
         self.hashes, self.start, self.count = (np.insert(old, at, new) for old, new in ((self.hashes, hashes), (self.start, start), (self.count, count)))
@@ -189,7 +194,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
             kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.list_(pa.binary())]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, kinds)], ["part", "piece", "tokens", "doc_ids", "doc_tokens", "zeros", "planes"])
 
-        for batch in portions(batches, most=4 << 20):
+        for batch in portions(batches):
             ids, counts = encoder.encode(batch.column(1))
             ids = np.insert(ids.astype(kind), np.cumsum(counts), kind(end_id))
             waiting.append((batch.column(0).to_pylist(), ids, counts + 1))
