@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from barlytics.llm.words import Words, column_bytes, portions
 
 #: Ids after which a shard ends, at the end of a document.
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 21
 #: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 19
 #: New words that are encoded at once; the tokenizer takes some hundred bytes for each of their ids.
 WORDS_AT_ONCE = 1 << 13
 SHARD_SCHEMA = "part int, piece int, tokens long, doc_ids array<long>, doc_tokens array<long>, zeros array<long>, planes array<binary>"
@@ -42,7 +42,7 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         zeros, planes = [], []
         for p in reversed(range(bits)):
-            is_set = (ids >> ids.dtype.type(p) & ids.dtype.type(1)).astype(bool)
+            is_set = (ids & ids.dtype.type(1 << p)) != 0
             planes.append(np.packbits(is_set, bitorder="little").tobytes())
             low = ids[~is_set]
             zeros.append(len(low))
@@ -118,7 +118,7 @@ class WordEncoder:
 
     def forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)
-        self.start, self.count, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.start, self.count, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)

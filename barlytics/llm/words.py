@@ -50,6 +50,7 @@ def portions(batches: Iterator[pa.RecordBatch], text: int = 1, most: int = 1 <<
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+        pa.default_memory_pool().release_unused()  # a worker that waits for its next task keeps its memory
 
 
 class Words:
