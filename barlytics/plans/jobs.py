@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.operators import dashboard, indicators, market, quality, signals, summaries
+from barlytics.operators import dashboard, indicators, market, quality, resampling, signals, summaries
 from barlytics.operators.correlations import return_correlations as _return_correlations
 from barlytics.operators.range_stats import compare_ranges
 from barlytics.sources import storage
@@ -265,3 +265,16 @@ def dashboard_compare_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     resolved = dashboard.resolve_requests(read_view_requests(spark, tables_dir), bars)
     ranges_ = resolved.where(F.col("start") <= F.col("end")).select("start", "end").distinct()
     return compare_ranges(bars, ranges_)
+
+
+# --- resampling ---------------------------------------------------------------
+
+
+def weekly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open, high, low, close and volume per symbol and week."""
+    return resampling.weekly_bars(read_bars(spark, tables_dir))
+
+
+def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date, how many symbols rose, fell, stood still or closed above their 50-row average."""
+    return resampling.market_breadth(read_bars(spark, tables_dir))
