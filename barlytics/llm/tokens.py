@@ -18,7 +18,7 @@ import pyspark.sql.functions as F
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 
-from barlytics.llm.words import Words, column_bytes, portions
+from barlytics.llm.words import LOWER, Words, column_bytes, portions
 
 #: Ids after which a shard ends, at the end of a document.
 SHARD_TOKENS = 1 << 21
@@ -29,6 +29,8 @@ WORDS_AT_ONCE = 1 << 13
 SHARD_SCHEMA = "part int, piece int, tokens long, doc_ids array<long>, doc_tokens array<long>, zeros array<long>, planes array<binary>"
 #: Stands between words that are encoded together.
 _BETWEEN = "\x00"
+_LETTER = np.zeros(256, bool)
+_LETTER[0x41:0x5B] = _LETTER[0x61:0x7B] = True
 
 
 class WaveletMatrix:
@@ -44,9 +46,9 @@ class WaveletMatrix:
         for p in reversed(range(bits)):
             is_set = (ids & ids.dtype.type(1 << p)) != 0
             planes.append(np.packbits(is_set, bitorder="little").tobytes())
-            low = ids[~is_set]
+            low = ids.take(np.flatnonzero(~is_set))
             zeros.append(len(low))
-            ids = np.concatenate((low, ids[is_set]))
+            ids = np.concatenate((low, ids.take(np.flatnonzero(is_set))))
         return cls(len(ids), zeros, planes)
 
     def _ones(self, level: int, i: int) -> int:
@@ -100,20 +102,27 @@ class WaveletMatrix:
         for p, (zeros, plane) in enumerate(zip(reversed(self.zeros), reversed(self.planes))):
             is_set = np.unpackbits(plane, count=self.size, bitorder="little").view(bool)
             above = np.empty_like(values)
-            above[~is_set] = values[:zeros]
-            above[is_set] = values[zeros:] | values.dtype.type(1 << p)
+            above[np.flatnonzero(~is_set)] = values[:zeros]
+            above[np.flatnonzero(is_set)] = values[zeros:] | values.dtype.type(1 << p)
             values = above
         return values
 
 
 class WordEncoder:
-    """Encodes with a tokenizer that drops white space and never joins words across it, each different word once."""
+    """Encodes each different word once.
+
+    The tokenizer must drop white space, never join words across it, and keep a
+    comma or full stop that ends a word apart from the letter before it.  If it
+    ignores case, a word with a capital first letter counts as the same word.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.between = self._encode(_BETWEEN).tolist()
+        letters = " ".join(map(chr, range(0x41, 0x5B)))
+        self.ignores_case = np.array_equal(self._encode(letters), self._encode(letters.lower()))
         self.forget()
 
     def forget(self) -> None:
@@ -121,7 +130,7 @@ class WordEncoder:
         self.start, self.count, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some words in a row, and how many each has."""
@@ -141,17 +150,29 @@ class WordEncoder:
         self.hashes, self.start, self.count = (np.insert(old, at, new) for old, new in ((self.hashes, hashes), (self.start, start), (self.count, count)))
         self.ids = np.concatenate((self.ids, ids))
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many each has."""
+    def _words(self, column: pa.Array) -> Words:
+        """The words of all texts, with a comma or full stop after a last letter as a word of its own."""
         data, offsets = column_bytes(column)
         words = Words(data, offsets)
+        last = words.end - 1
+        marks = last[(last > words.start) & ((data[last] == ord(",")) | (data[last] == ord("."))) & _LETTER[data[last - 1]]]
+        words.start, words.end = (np.sort(np.concatenate((x, marks)), kind="stable") for x in (words.start, words.end))
+        words.first = np.searchsorted(words.start, offsets)
+        if self.ignores_case:
+            words.data = data.copy()
+            words.data[words.start] = LOWER[data[words.start]]
+        return words
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        words = self._words(column)
         different, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self.hashes) + len(different) > KNOWN_WORDS:
             self.forget()
         at = np.minimum(np.searchsorted(self.hashes, different), max(len(self.hashes) - 1, 0))
         new = self.hashes[at] != different if len(self.hashes) else np.ones(len(different), bool)
         if new.any():
-            raw = data.tobytes()
+            raw = words.data.tobytes()
             self._learn(different[new], [raw[a:b].decode("utf-8", "replace") for a, b in zip(words.start[first[new]], words.end[first[new]])])
         at = np.searchsorted(self.hashes, different)[which]
         count = self.count[at]
@@ -167,7 +188,7 @@ _encoders: dict[int, WordEncoder] = {}
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode every whole text, append ``end_id`` to it, and write the shards to ``path`` in ascending ``doc_id`` order.
 
-    The tokenizer must drop white space and never join words across it.  Null
+    ``WordEncoder`` says what the tokenizer must be like.  Null
     texts count as empty and get the end id alone; a null ``doc_id`` comes first;
     repeated rows are all written.  An empty table gives an empty dataset.
     """

@@ -40,7 +40,7 @@ def test_words_are_encoded_as_in_their_text(tokenizer_file):
         encoder = WordEncoder(file.read())
     whole = Tokenizer.from_file(tokenizer_file)
     rng = random.Random(7)
-    parts = ["The", "it's", "ΑΣ", "é", "́", "<|endoftext|>", "<|ENDOFTEXT|>", "a b", " ", "!!", "12a", "\x00", "\x1c", "日本", " ", "\n\t", "İ", "ﬁ"]
+    parts = ["The", "it's", "ΑΣ", "é", "́", "<|endoftext|>", "<|ENDOFTEXT|>", "a b", " ", "!!", "12a", "\x00", "\x1c", "日本", " ", "\n\t", "İ", "ﬁ", "Word,", "end. ", ",", ".", "I\u0307", "A\u030a.", "A'S, "]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(300)] + [None, "", " "]
     for chunk in (texts, texts[::-1]):
         ids, counts = encoder.encode(pa.array(chunk, pa.string()))
