@@ -90,7 +90,7 @@ def returns_volatility(
     )
 
 
-def _rsi_value(avg_gain: Column, avg_loss: Column) -> Column:
+def rsi_value(avg_gain: Column, avg_loss: Column) -> Column:
     """RSI from plain means of gains and losses; 100 when there is no loss."""
     return F.when(avg_loss == 0, F.lit(100.0)).otherwise(
         F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + safe_divide(avg_gain, avg_loss))
@@ -128,7 +128,7 @@ def rsi(
     out = changes.select(
         *carry,
         close,
-        round_half_away(_rsi_value(F.avg(gain).over(frame), F.avg(loss).over(frame)), digits).alias(rsi_col),
+        round_half_away(rsi_value(F.avg(gain).over(frame), F.avg(loss).over(frame)), digits).alias(rsi_col),
         EXTRA,
     )
     return expand_repeats(out) if expand else out
@@ -248,7 +248,7 @@ def series_features(
     volatility = F.when(F.col("_ret").isNotNull(), F.stddev_samp("_ret").over(by_ret))
     rsi_raw = F.when(
         F.col("_delta").isNotNull(),
-        _rsi_value(F.avg(gain).over(by_delta), F.avg(loss).over(by_delta)),
+        rsi_value(F.avg(gain).over(by_delta), F.avg(loss).over(by_delta)),
     )
     avg_volume = F.col("_avg_volume")
     ratio = round_half_away(safe_divide(F.col("volume"), avg_volume), 2)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.schema import BAR_COLUMNS, PRICE_COLUMNS
@@ -67,12 +67,16 @@ def _reason_checks() -> list:
     ]
 
 
-def bar_sanity_flags(bars: DataFrame) -> DataFrame:
-    """Rows breaking any basic price or volume rule, with the list of reasons."""
-    reasons = F.array_compact(
+def sanity_reasons() -> Column:
+    """The names of all basic price and volume rules that a bar breaks."""
+    return F.array_compact(
         F.array(*[F.when(cond, F.lit(name)) for cond, name in zip(_reason_checks(), SANITY_REASONS)])
     )
-    return bars.select(*BAR_COLUMNS, reasons.alias("reasons")).where(F.size("reasons") > 0)
+
+
+def bar_sanity_flags(bars: DataFrame) -> DataFrame:
+    """Rows breaking any basic price or volume rule, with the list of reasons."""
+    return bars.select(*BAR_COLUMNS, sanity_reasons().alias("reasons")).where(F.size("reasons") > 0)
 
 
 def sanity_reason_counts(flags: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 PRICES = ("close_price", "open_price", "high_price", "low_price")
 
 
-def _number(name: str) -> Column:
+def number(name: str) -> Column:
+    """The column with null in place of NaN."""
     return F.when(~F.isnan(name), F.col(name)).alias(name)
 
 
@@ -21,7 +22,7 @@ def one_bar_a_day(bars: DataFrame, prices: Sequence[str] = PRICES) -> DataFrame:
     smallest value.  Repeated rows meet in a map-side aggregate, so many copies of
     a day never fill a task.
     """
-    best = F.max(F.struct("volume", *(_number(p) for p in prices))).alias("best")
+    best = F.max(F.struct("volume", *(number(p) for p in prices))).alias("best")
     return bars.where("symbol is not null and date is not null").groupBy("symbol", "date").agg(best).select("symbol", "date", "best.*")
 
 
@@ -54,7 +55,7 @@ def market_breadth(bars: DataFrame, window: int = 50) -> DataFrame:
     is above the average when it exceeds it by more than rounding errors do.
     """
     series = Window.partitionBy("symbol").orderBy("date")
-    days = one_bar_a_day(bars.where(_number("close_price") > 0), ["close_price"])
+    days = one_bar_a_day(bars.where(number("close_price") > 0), ["close_price"])
     mean = F.avg("close_price").over(series.rowsBetween(1 - window, 0))
     days = days.select("date", "close_price", F.lag("close_price").over(series).alias("previous"), mean.alias("mean"))
     close, previous = F.col("close_price"), F.col("previous")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlytics.operators import indicators, summaries
+from barlytics.operators.adjustments import adjust_downloads
 from barlytics.functions.series import round_half_away
 from barlytics.plans.jobs import job_folder
 from barlytics.schema import BAR_COLUMNS, BAR_SCHEMA, LATEST_BAR_SCHEMA
@@ -142,6 +143,11 @@ def download_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vendor.download_counts(read_fetch_requests(spark, tables_dir), read_vendor_frames(spark, tables_dir))
 
 
+def adjust_raw_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every successful download's bars at prices adjusted for its splits and dividends."""
+    return adjust_downloads(read_fetch_requests(spark, tables_dir), read_vendor_frames(spark, tables_dir))
+
+
 def detect_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars whose delivered close changed between downloads."""
     return vendor.detect_revisions(read_vendor_frames(spark, tables_dir))

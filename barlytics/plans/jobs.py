@@ -15,12 +15,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.operators import dashboard, indicators, market, quality, resampling, signals, summaries
+from barlytics.operators import adjustments, dashboard, indicators, market, performance, quality, resampling, signals, summaries
 from barlytics.operators.correlations import return_correlations as _return_correlations
 from barlytics.operators.range_stats import compare_ranges
+from barlytics.schema import BAR_COLUMNS
 from barlytics.sources import storage
 from barlytics.sources.tables import read_bars, read_view_requests
-from barlytics.sources.workspace import work_path
+from barlytics.sources.workspace import materialize, work_path
 
 
 def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -278,3 +279,49 @@ def weekly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date, how many symbols rose, fell, stood still or closed above their 50-row average."""
     return resampling.market_breadth(read_bars(spark, tables_dir))
+
+
+# --- performance and adjusted prices ------------------------------------------
+
+
+def trailing_returns(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Latest close and return over 1, 3 and 12 months and the year to date, as of the table's last date."""
+    bars = read_bars(spark, tables_dir)
+    return performance.trailing_returns(bars, as_of or bars.agg(F.max("date")).first()[0])
+
+
+def index_correlation(spark: SparkSession, tables_dir: str, index: str = "^QXA") -> DataFrame:
+    """Correlation and beta of each symbol's daily returns against the market index's."""
+    return performance.index_correlation(read_bars(spark, tables_dir), index)
+
+
+def signal_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every signal with the returns after it, stored beside a summary per signal."""
+    folder = job_folder(spark, "signal_outcomes", tables_dir)
+    storage.write_versioned(performance.signal_outcomes(read_bars(spark, tables_dir)), f"{folder}/outcomes")
+    stored = storage.read_versioned(spark, f"{folder}/outcomes")
+    storage.write_versioned(performance.outcomes_by_signal(stored), f"{folder}/by_signal")
+    return stored
+
+
+def symbol_split_adjustments(spark: SparkSession, tables_dir: str, tolerance: float = 0.1) -> DataFrame:
+    """Daily prices adjusted for splits found in the closes, stored beside the list of splits for review."""
+    folder = job_folder(spark, "symbol_split_adjustments", tables_dir)
+    storage.write_versioned(adjustments.split_adjustments(read_bars(spark, tables_dir), tolerance), f"{folder}/adjusted")
+    stored = storage.read_versioned(spark, f"{folder}/adjusted")
+    storage.write_versioned(stored.where("split_ratio is not null").select("symbol", "date", "split_ratio"), f"{folder}/splits")
+    return stored
+
+
+def repair_bar_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sound row per symbol and date, stored beside all rows left out and counts per reason."""
+    folder = job_folder(spark, "repair_bar_table", tables_dir)
+    judged = materialize(adjustments.judge_bars(read_bars(spark, tables_dir)), "judged_bars")
+    kept = judged.where("n_kept = 1").withColumn("symbol", F.col("clean_symbol")).select(*BAR_COLUMNS)
+    storage.write_versioned(kept, f"{folder}/repaired")
+    left_out = judged.where("n_rows > n_kept").select(*BAR_COLUMNS, (F.col("n_rows") - F.col("n_kept")).alias("n_rows"), "reason")
+    storage.write_versioned(left_out, f"{folder}/left_out")
+    counts = left_out.groupBy("reason").agg(F.sum("n_rows").alias("n_rows"))
+    total = judged.agg(F.coalesce(F.sum("n_kept"), F.lit(0)).alias("n_rows")).select(F.lit("kept").alias("reason"), "n_rows")
+    storage.write_versioned(counts.unionByName(total), f"{folder}/report")
+    return storage.read_versioned(spark, f"{folder}/repaired")
