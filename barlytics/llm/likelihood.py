@@ -4,7 +4,10 @@ A small network sees the word before and the word after a masked place and
 gives a probability to every token.  All that training needs is how often each
 token stands between each two others, so Spark counts that over the whole
 corpus and the network is fitted to the counts.  Tokens are the most frequent
-words, and classes of all others by their last letters.
+words, and classes of all others by their last letters.  A word of a class has
+the probability of its class there times its share of the class, which comes
+from a stored table of all words; so the probabilities of all words add up to 1
+at every place.
 """
 
 from __future__ import annotations
@@ -17,12 +20,15 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
 from barlytics.llm.words import ALPHANUMERIC, Words, column_bytes, portions
+from barlytics.sources.workspace import materialize
 
 #: Token 0 stands before and after each text; the last CLASSES tokens are word classes.
 TOKENS, CLASSES = 128, 32
 #: Share of all words from which a word can have a token of its own.
 FREQUENT = 1e-3
 HIDDEN, STEPS, RATE = 32, 150, 0.05
+#: Counts of words with that share of all words go to every task (so 250,000 at most); those of rarer words are joined.
+COMMON = 4e-6
 
 
 def _words(column: pa.Array) -> Words:
@@ -64,16 +70,29 @@ def _look_up(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, known[at] == hashes
 
 
-def masked_places(column: pa.Array, known: np.ndarray) -> tuple[np.ndarray, Words]:
-    """For every word of a batch, the number that stands for (token before, token after, its own token)."""
+def count_words(texts: DataFrame, known: np.ndarray) -> DataFrame:
+    """``word`` (its hash) and ``n`` of every word that has no token of its own."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, 0):
+            hashes, counts = np.unique(_words(batch.column(0)).hashes(), return_counts=True)
+            others = ~_look_up(known, hashes)[1]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[others].view(np.int64)), pa.array(counts[others])], ["word", "n"])
+
+    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def masked_places(column: pa.Array, known: np.ndarray) -> tuple[np.ndarray, Words, np.ndarray]:
+    """For every word of a batch, the number that stands for (token before, token after, its own token), and its hash."""
     words = _words(column)
-    at, found = _look_up(known, words.hashes())
+    hashes = words.hashes()
+    at, found = _look_up(known, hashes)
     ending = words.data[words.end - 1].astype(np.int64) * 31 + np.where(words.end - words.start > 1, words.data[np.maximum(words.end - 2, 0)], 0)
     token = np.where(found, at + 1, TOKENS - CLASSES + ending % CLASSES)
     before, after = np.zeros_like(token), np.zeros_like(token)
     inside = words.text[1:] == words.text[:-1]
     before[1:], after[:-1] = token[:-1] * inside, token[1:] * inside
-    return (before * TOKENS + after) * TOKENS + token, words
+    return (before * TOKENS + after) * TOKENS + token, words, hashes
 
 
 def count_places(texts: DataFrame, known: np.ndarray) -> np.ndarray:
@@ -140,13 +159,29 @@ def score_likelihood(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """
     texts = docs.select(F.col(text_column).alias("text"))
     known = frequent_words(texts)
-    shared = docs.sparkSession.sparkContext.broadcast(fit(count_places(texts, known)).ravel())
+    places = count_places(texts, known)
+    log_p, sizes = fit(places), places.sum(axis=0)
+    log_p[:, -CLASSES:] -= np.log(np.maximum(sizes[-CLASSES:], 1))  # a word's share of its class is its count divided by this
+    counted = materialize(count_words(texts, known), "word-counts")
+    is_common = F.col("n") >= COMMON * float(sizes.sum())
+    common = counted.where(is_common).toArrow()
+    order = np.argsort(common["word"].to_numpy().view(np.uint64))
+    shared = docs.sparkSession.sparkContext.broadcast((log_p.ravel(), common["word"].to_numpy().view(np.uint64)[order], np.log(common["n"].to_numpy()[order])))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        log_p, common, log_n = shared.value
         for batch in portions(batches):
-            places, words = masked_places(batch.column(1), known)
-            sums = np.bincount(words.text, shared.value[places], len(batch))
-            means = pa.array(sums / np.maximum(words.count, 1), mask=words.count == 0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words.count), pa.array(sums), means], ["doc_id", "n_tokens", "log_prob", "mean_log_prob"])
-
-    return docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(run, "doc_id long, n_tokens long, log_prob double, mean_log_prob double")
+            places, words, hashes = masked_places(batch.column(1), known)
+            scores, in_class = log_p[places].astype(np.float64), places % TOKENS >= TOKENS - CLASSES
+            at, found = _look_up(common, hashes)
+            scores[found] += log_n[at[found]]
+            rare = in_class & ~found
+            ends = np.concatenate(([0], np.cumsum(np.bincount(words.text[rare], minlength=len(batch))))).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[rare].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(words.count), pa.array(np.bincount(words.text, scores, len(batch))), lists], ["doc_id", "row", "n_tokens", "score", "rare"])
+
+    rows = docs.select(F.col(id_column).cast("long"), F.col(text_column), F.monotonically_increasing_id())
+    rows = materialize(rows.mapInArrow(run, "doc_id long, row long, n_tokens long, score double, rare array<long>"), "scored-words")
+    rare = rows.select("row", F.explode("rare").alias("word")).join(counted.where(~is_common), "word").groupBy("row").agg(F.sum(F.log("n")).alias("more"))
+    log_prob = F.col("score") + F.coalesce("more", F.lit(0.0))
+    return rows.join(rare, "row", "left").select("doc_id", "n_tokens", log_prob.alias("log_prob"), F.when(F.col("n_tokens") > 0, log_prob / F.col("n_tokens")).alias("mean_log_prob"))

@@ -3,7 +3,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from barlytics.llm import likelihood
 from barlytics.llm.likelihood import TOKENS, count_places, fit, frequent_words, masked_places, score_likelihood
 from tests.llm.rows import documents, words
 
@@ -43,3 +45,14 @@ def test_shuffled_words_are_less_likely(spark):
     assert [(rows[i].n_tokens, rows[i].log_prob, rows[i].mean_log_prob) for i in (301, 302, 303)] == [(0, 0.0, None)] * 3
     assert rows[304].n_tokens == 1
     assert score_likelihood(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("common", [likelihood.COMMON, 0.003, 1.0])
+def test_words_of_a_class_differ_by_their_counts(spark, monkeypatch, common):
+    monkeypatch.setattr(likelihood, "COMMON", common)
+    frequent = [f"w{i}" for i in range(TOKENS)]  # more than have a token of their own
+    texts = [" ".join(frequent * 20), *["w1 seldomxy w2"] * 8, "w1 oncexy w2", "w1 oncexy seldomxy"]
+    docs = documents(spark, texts)
+    rows = {r.doc_id: r for r in score_likelihood(docs.union(docs.where("doc_id = 9"))).collect()}
+    assert np.isclose(rows[1].log_prob - rows[9].log_prob, np.log(9 / 3), atol=1e-4)
+    assert np.isclose(rows[9].mean_log_prob * 3, rows[9].log_prob)
