@@ -4,6 +4,10 @@ A neighbour of a neighbour is likely a neighbour.  Each round brings together,
 at every vector, the vectors that list it or that it lists, compares them with
 each other, and keeps the nearest that each has seen.  A search starts at a
 vector's own neighbours and follows the lists of the best found so far.
+
+Both go on as long as they find something.  A larger table needs a wider search,
+so a sample of the queries is also compared with all vectors, and the search
+remembers more until it finds enough of the sample's true neighbours.
 """
 
 from __future__ import annotations
@@ -17,10 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 
 from barlytics.sources.workspace import materialize
 
-#: Neighbours listed per vector, rounds of descent, and random orders that give the first lists.
-LISTED, ROUNDS, ORDERS, BLOCK = 24, 3, 4, 256
-#: Best vectors that a search remembers, how many new ones of them it follows at once, and how often.
-REMEMBERED, FOLLOWED, HOPS = 400, 200, 6
+#: Neighbours listed per vector, and random orders that give the first lists.
+LISTED, ORDERS, BLOCK = 24, 4, 256
+#: Descent ends with the first round that changes no larger share of the list entries.
+SETTLED = 0.01
+#: Best vectors that a search remembers at first, and how many new ones of them it follows at once.
+REMEMBERED, FOLLOWED = 400, 200
+#: Queries compared with all vectors, and the share of their neighbours that the search must find.
+SAMPLE, RECALL = 200, 0.93
 #: Of those, so many are measured again on the original vectors.
 MEASURED = 64
 
@@ -109,7 +117,7 @@ def both_ways(lists: DataFrame) -> DataFrame:
 
 
 def descend(lists: DataFrame, points: DataFrame) -> DataFrame:
-    """One round: compare all vectors that meet at a common neighbour, and keep the nearest of each."""
+    """One round: compare all vectors that meet at a common neighbour, and keep the nearest of each; ``changed`` marks new entries."""
     worst = lists.groupBy("a").agg(F.min("near").alias("worst"), F.count("*").alias("listed"))
     worst = points.join(worst, F.col("id") == F.col("a"), "left").select("id", "code", F.when(F.col("listed") >= LISTED, F.col("worst")).otherwise(F.lit(float("-inf"))).cast("float").alias("worst"))
     groups = both_ways(lists).join(worst, "id").groupBy("at").agg(F.collect_list(F.struct("id", "worst", "code")).alias("members"))  # at most 2 * LISTED
@@ -128,7 +136,8 @@ def descend(lists: DataFrame, points: DataFrame) -> DataFrame:
             yield _pairs(*map(np.concatenate, zip(*found)))
 
     seen = groups.select("members").mapInArrow(compare, "a long, b long, near float")
-    return _top(lists.union(seen).groupBy("a", "b").agg(F.max("near").alias("near")), "a", [F.desc("near"), F.col("b")], LISTED)
+    both = lists.select("a", "b", "near", F.lit(False).alias("changed")).union(seen.withColumn("changed", F.lit(True)))
+    return _top(both.groupBy("a", "b").agg(F.max("near").alias("near"), F.min("changed").alias("changed")), "a", [F.desc("near"), F.col("b")], LISTED)
 
 
 def _measured(pairs: DataFrame, asked: DataFrame, points: DataFrame) -> DataFrame:
@@ -144,7 +153,27 @@ def _measured(pairs: DataFrame, asked: DataFrame, points: DataFrame) -> DataFram
     return both.select("query", "id", "wanted", "vector").mapInArrow(run, "query long, id long, near double")
 
 
-def search(asked: DataFrame, lists: DataFrame, points: DataFrame) -> DataFrame:
+def least_near(sample: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """``query`` and ``least``: the inner product with the ``k``-th nearest of all points (or the last of fewer), for a few queries."""
+    rows = sample.select("id", "vector").toArrow().combine_chunks()
+    shared = sample.sparkSession.sparkContext.broadcast((rows["id"].to_numpy(), _matrix(rows["vector"].combine_chunks())))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, wanted = shared.value
+        best = np.full((len(ids), k), -np.inf)
+        for batch in batches:
+            if len(batch):
+                near = wanted @ _matrix(batch.column(1)).T
+                near[ids[:, None] == batch.column(0).to_numpy()] = -np.inf
+                best = -np.partition(-np.hstack((best, near)), k - 1, axis=1)[:, :k]
+        some = np.isfinite(best)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, some.sum(axis=1))), pa.array(best[some])], ["query", "near"])
+
+    near = points.select("id", "vector").mapInArrow(run, "query long, near double")
+    return _top(near, "query", [F.desc("near")], k).groupBy("query").agg(F.min("near").alias("least"), F.count("*").alias("wanted"))
+
+
+def search(asked: DataFrame, lists: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """``query`` and ``id``: the best vectors that each of ``asked`` (rows of ``points``) reaches over the lists.
 
     A query's row goes to the vectors it follows, whose neighbours are measured
@@ -179,22 +208,32 @@ def search(asked: DataFrame, lists: DataFrame, points: DataFrame) -> DataFrame:
                     new = [found.values.field(i).flatten().to_numpy() for i in (0, 1)]
                     ids, first = np.unique(np.concatenate((ids, new[0])), return_index=True)
                     near, used = np.concatenate((near, new[1]))[first], np.concatenate((used, np.zeros(len(new[0]), bool)))[first]
-                    best = np.argsort(-near, kind="stable")[:REMEMBERED]
+                    best = np.argsort(-near, kind="stable")[:remembered]
                     ids, near, used = ids[best], near[best], used[best]
                 follow = np.flatnonzero(~used)[:FOLLOWED]
                 used[follow] = True
-                worst = near[-1] if len(ids) == REMEMBERED else -np.inf
+                worst = near[-1] if len(ids) == remembered else -np.inf
                 rows.append((query.as_py(), wanted.as_py(), worst, ids, near, used, ids[follow]))
             kinds = [pa.int64(), pa.binary(), pa.float32(), pa.list_(pa.int64()), pa.list_(pa.float32()), pa.list_(pa.bool_()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)] if rows else [pa.array([], t) for t in kinds], [c.split()[0] for c in kept.split(", ")])
 
     state = asked.select(F.col("id").alias("query"), F.col("code").alias("wanted"), F.lit(float("-inf")).cast("float").alias("worst"), F.array("id").alias("ids"), F.array(F.lit(float("-inf")).cast("float")).alias("near"), F.array(F.lit(True)).alias("used"), F.array("id").alias("next"))
-    for _ in range(HOPS):
-        reached = state.select("query", "wanted", "worst", F.explode("next").alias("at")).join(around, "at").select("query", "wanted", "worst", "neighbours")
-        found = reached.mapInArrow(measure, "query long, ids array<long>, near array<float>").where(F.size("ids") > 0)
-        found = found.groupBy("query").agg(F.collect_list(F.struct("ids", "near")).alias("found"))  # at most FOLLOWED
-        state = materialize(state.join(found, "query", "left").select("query", "wanted", "ids", "near", "used", "found").mapInArrow(remember, kept), "search")
-    return state.select("query", F.explode(F.slice(F.array_distinct(F.concat(F.array("query"), "ids")), 1, MEASURED)).alias("id"))
+    sample = materialize(asked.orderBy(F.xxhash64("id"), "id").limit(SAMPLE), "sample")
+    least = materialize(least_near(sample, points, k), "sample-neighbours")
+    remembered, size, total = REMEMBERED, points.count(), least.agg(F.sum("wanted")).first()[0] or 0
+    while True:
+        while not state.where(F.size("next") > 0).isEmpty():
+            reached = state.select("query", "wanted", "worst", F.explode("next").alias("at")).join(around, "at").select("query", "wanted", "worst", "neighbours")
+            found = reached.mapInArrow(measure, "query long, ids array<long>, near array<float>").where(F.size("ids") > 0)
+            found = found.groupBy("query").agg(F.collect_list(F.struct("ids", "near")).alias("found"))  # at most FOLLOWED
+            state = materialize(state.join(found, "query", "left").select("query", "wanted", "ids", "near", "used", "found").mapInArrow(remember, kept), "search")
+        best = state.select("query", F.explode(F.slice(F.array_distinct(F.concat(F.array("query"), "ids")), 1, MEASURED)).alias("id"))
+        tried = _measured(best.join(least.select("query"), "query", "left_semi").where("id <> query"), sample, points).join(least, "query")
+        hits = tried.where(F.col("near") >= F.col("least") - 1e-9 * F.abs("least")).groupBy("query", "wanted").count()
+        if remembered >= size or (hits.agg(F.sum(F.least("count", "wanted"))).first()[0] or 0) >= RECALL * total:
+            return best
+        remembered *= 2  # and follow all again, since what they led to was forgotten
+        state = state.withColumns({"worst": F.lit(float("-inf")).cast("float"), "used": F.transform("ids", lambda _, i: i < FOLLOWED), "next": F.slice("ids", 1, FOLLOWED)})
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -219,13 +258,15 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     points = materialize(encode(points, longest, largest), "points")
     lists = materialize(first_lists(points), "neighbour-lists")
-    for _ in range(ROUNDS):
+    changed = 1.0
+    while changed > SETTLED:
         lists = materialize(descend(lists, points), "neighbour-lists")
+        changed = lists.agg(F.avg(F.col("changed").cast("int"))).first()[0] or 0.0
 
     named = rows.join(points.select("id", "vector"), "vector").select("row_id", "id", "is_query")
     named = materialize(named, "named-rows")
     asked = points.join(named.where("is_query").select("id").distinct(), "id", "left_semi")
-    found = _measured(search(asked, lists, points), asked, points)
+    found = _measured(search(asked, lists, points, k), asked, points)
     members = materialize(_top(named, "id", [F.col("row_id")], k + 1).select("id", F.col("row_id").alias("vec_id")), "members")
     answers = found.join(members, "id").join(named.where("is_query").select(F.col("id").alias("query"), F.col("row_id").alias("query_id")), "query")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("near"), "vec_id")).cast("int")

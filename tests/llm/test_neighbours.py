@@ -1,6 +1,7 @@
 import numpy as np
 import pyspark.sql.functions as F
 
+from barlytics.llm import neighbours
 from barlytics.llm.neighbours import nearest
 
 
@@ -37,3 +38,14 @@ def test_few_and_odd_vectors(spark):
     for few in (vectors[:1], vectors[1:6]):
         assert nearest(table(spark, few), F.lit(True)).count() == 0
     assert nearest(table(spark, vectors).limit(0), F.lit(True)).count() == 0
+
+
+def test_search_widens_until_it_finds_enough(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "REMEMBERED", 25)
+    monkeypatch.setattr(neighbours, "FOLLOWED", 10)
+    x = np.random.default_rng(20).normal(size=(4000, 48))
+    found = {}
+    for r in nearest(table(spark, x), F.col("vec_id") % 40 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    expected = brute_force(x, range(0, 4000, 40))
+    assert np.mean([len(found[q] & {i for _, i in expected[q]}) / 20 for q in expected]) >= 0.9
