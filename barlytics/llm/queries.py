@@ -6,11 +6,15 @@ text.  Held-out rows are told by a checksum of the document's id.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from barlytics.llm.centroids import cluster_vectors
+from barlytics.llm.codebooks import compress_vectors
 from barlytics.llm.decontamination import contaminated
 from barlytics.llm.languages import identify
 from barlytics.llm.licences import scan_licences
@@ -22,7 +26,7 @@ from barlytics.llm.repeats import remove_repeats
 from barlytics.llm.simhash import near_duplicates
 from barlytics.llm.tokens import read_documents, write_tokens
 from barlytics.sources.tables import read_table
-from barlytics.sources.workspace import run_path
+from barlytics.sources.workspace import materialize, run_path
 
 #: A document is good when its quality score reaches this.
 GOOD = 0.7
@@ -99,3 +103,26 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words each document loses when passages of 20 words or more stay only where they occur first."""
     return remove_repeats(read_table(spark, tables_dir, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, and how close the clusters are."""
+    assigned, centroids = cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    assigned = materialize(assigned, "clusters")
+    spread = {r.cluster: r.spread for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("spread")).collect()}  # a row per centroid
+    rows = [(c, spread[c], sum(spread.values()), _sha256(centroids[c])) for c in spread]
+    named = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(named), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding in four bytes, with the error of each and of all with the same label."""
+    coded, codebooks = compress_vectors(read_table(spark, tables_dir, "embeddings"), keep=("label",))
+    errors = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors").withColumnRenamed("label", "same")
+    code = F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    found = coded.join(errors, F.col("label").eqNullSafe(F.col("same")))
+    return found.select("vec_id", code.alias("code"), "error", "label_error", F.lit(_sha256(codebooks.ravel())).alias("codebooks_sha256"))
+
+
+def _sha256(numbers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.tolist())).encode()).hexdigest()
