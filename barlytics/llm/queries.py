@@ -21,6 +21,7 @@ from barlytics.llm.licences import scan_licences
 from barlytics.llm.likelihood import score_likelihood
 from barlytics.llm.mixing import mix_sources
 from barlytics.llm.neighbours import nearest
+from barlytics.llm.personal import find_personal_data
 from barlytics.llm.quality import score_quality
 from barlytics.llm.repeats import remove_repeats
 from barlytics.llm.simhash import near_duplicates
@@ -105,6 +106,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeats(read_table(spark, tables_dir, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
 
 
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data: by rule alone, and with what the words around give away."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents"))
+    by_rule = F.filter("spans", lambda s: s["by_rule"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(by_rule, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
 def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cluster of every embedding, and how close the clusters are."""
     assigned, centroids = cluster_vectors(read_table(spark, tables_dir, "embeddings"))
