@@ -111,8 +111,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_personal_data(read_table(spark, tables_dir, "documents"))
     by_rule = F.filter("spans", lambda s: s["by_rule"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(by_rule, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
-    return found.select("doc_id", *counts, F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    number = lambda kind: F.size(F.filter(by_rule, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, ("email", "ip", "card", "phone")), F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
 def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
