@@ -8,7 +8,9 @@ unpacking the others.  A shard is one row of a Parquet dataset.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,8 +31,15 @@ WORDS_AT_ONCE = 1 << 13
 SHARD_SCHEMA = "part int, piece int, tokens long, doc_ids array<long>, doc_tokens array<long>, zeros array<long>, planes array<binary>"
 #: Stands between words that are encoded together.
 _BETWEEN = "\x00"
+#: Words that any tokenizer keeps in one piece before it looks for ids, and how many of them are encoded together.
+_PLAIN, _PLAIN_AT_ONCE = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+"), 1 << 7
 _LETTER = np.zeros(256, bool)
 _LETTER[0x41:0x5B] = _LETTER[0x61:0x7B] = True
+#: The second byte of the letters À to ÿ, whose first is 0xC3.
+_ACCENTED = np.zeros(256, bool)
+_ACCENTED[0x80:0xC0] = True
+_ACCENTED[[0x97, 0xB7]] = False  # the signs for times and divided by
+_MARKS = np.isin(np.arange(256), list(b'.,;:!?%*#$&")'))
 
 
 class WaveletMatrix:
@@ -111,9 +120,11 @@ class WaveletMatrix:
 class WordEncoder:
     """Encodes each different word once.
 
-    The tokenizer must drop white space, never join words across it, and keep a
-    comma or full stop that ends a word apart from the letter before it.  If it
+    The tokenizer must drop white space, never join words across it, and keep the
+    ``_MARKS`` that end a word together but apart from the letter before them.  If it
     ignores case, a word with a capital first letter counts as the same word.
+    Where its vocabulary marks ends of words, words of letters need nothing else
+    between them.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -121,14 +132,28 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.between = self._encode(_BETWEEN).tolist()
+        mark = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for word, i in vocabulary.items() if mark and word.endswith(mark)]] = True
         letters = " ".join(map(chr, range(0x41, 0x5B)))
         self.ignores_case = np.array_equal(self._encode(letters), self._encode(letters.lower()))
         self.forget()
 
     def forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
+        self.hashes, self.again = np.zeros(0, np.uint64), np.zeros(0, bool)
         self.start, self.count, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
+    def _make_room(self, new: int) -> None:
+        """Forget the words met in one batch only, or all if the others are too many as well."""
+        kept = np.flatnonzero(self.again)
+        if len(kept) + new > KNOWN_WORDS // 2:
+            return self.forget()
+        count = self.count[kept]
+        ends = np.cumsum(count)
+        self.ids = self.ids[np.repeat(self.start[kept] - (ends - count), count) + np.arange(ends[-1] if len(ends) else 0)]
+        self.hashes, self.start, self.count, self.again = self.hashes[kept], (ends - count).astype(np.int32), count, np.zeros(len(kept), bool)
+
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
@@ -137,27 +162,42 @@ class WordEncoder:
         together = f" {_BETWEEN} ".join(words)
         ids = self._encode(together) if together.count(_BETWEEN) == len(words) - 1 and len(self.between) == 1 else None
         cuts = np.flatnonzero(ids == self.between[0]) if ids is not None else []
-        if len(cuts) == len(words) - 1:
+        if ids is not None and len(cuts) == len(words) - 1:
             return np.delete(ids, cuts), np.diff(np.concatenate(([-1], cuts, [len(ids)]))) - 1
         each = [self._encode(w) for w in words]  # a word holds the separator or its id
         return np.concatenate(each), np.array([len(e) for e in each])
 
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of letters alone, each of which has one id that ends a word."""
+        ids = self._encode(" ".join(words))
+        ends = np.flatnonzero(self.ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._encode_each(words)
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        parts = [self._encode_each(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
-        ids, count = (np.concatenate(p) for p in zip(*parts))
-        start = len(self.ids) + np.cumsum(count) - count
+        plain = np.array([_PLAIN.fullmatch(w) is not None for w in words])
+        parts, order = [], []
+        for encode, chosen, size in ((self._encode_plain, plain, _PLAIN_AT_ONCE), (self._encode_each, ~plain, WORDS_AT_ONCE)):
+            which = np.flatnonzero(chosen)
+            order.append(which)
+            parts += [encode([words[i] for i in which[a : a + size]]) for a in range(0, len(which), size)]
+        ids, counts = (np.concatenate(p) for p in zip(*parts))
+        start, count = np.zeros((2, len(words)), np.int64)
+        order = np.concatenate(order)
+        start[order], count[order] = len(self.ids) + np.cumsum(counts) - counts, counts
         at = np.searchsorted(self.hashes, hashes)
-        self.hashes, self.start, self.count = (np.insert(old, at, new) for old, new in ((self.hashes, hashes), (self.start, start), (self.count, count)))
+        self.hashes, self.start, self.count, self.again = (np.insert(old, at, new) for old, new in ((self.hashes, hashes), (self.start, start), (self.count, count), (self.again, False)))
         self.ids = np.concatenate((self.ids, ids))
 
     def _words(self, column: pa.Array) -> Words:
-        """The words of all texts, with a comma or full stop after a last letter as a word of its own."""
+        """The words of all texts, with the marks after a last letter as a word of their own."""
         data, offsets = column_bytes(column)
         words = Words(data, offsets)
-        last = words.end - 1
-        marks = last[(last > words.start) & ((data[last] == ord(",")) | (data[last] == ord("."))) & _LETTER[data[last - 1]]]
-        words.start, words.end = (np.sort(np.concatenate((x, marks)), kind="stable") for x in (words.start, words.end))
-        words.first = np.searchsorted(words.start, offsets)
+        if len(words):
+            inner = np.maximum.accumulate(np.where(_MARKS[data], 0, np.arange(len(data), dtype=np.int32)))[words.end - 1]  # the last byte before the marks
+            letter = _LETTER[data[inner]] | _ACCENTED[data[inner]] & (data[inner - 1] == 0xC3) & (inner > words.start)
+            marks = inner[letter & (inner < words.end - 1) & (inner >= words.start)] + 1
+            words.start, words.end = (np.sort(np.concatenate((x, marks)), kind="stable") for x in (words.start, words.end))
+            words.first = np.searchsorted(words.start, offsets)
         if self.ignores_case:
             words.data = data.copy()
             words.data[words.start] = LOWER[data[words.start]]
@@ -168,9 +208,10 @@ class WordEncoder:
         words = self._words(column)
         different, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self.hashes) + len(different) > KNOWN_WORDS:
-            self.forget()
+            self._make_room(len(different))
         at = np.minimum(np.searchsorted(self.hashes, different), max(len(self.hashes) - 1, 0))
         new = self.hashes[at] != different if len(self.hashes) else np.ones(len(different), bool)
+        self.again[at[~new]] = True
         if new.any():
             raw = words.data.tobytes()
             self._learn(different[new], [raw[a:b].decode("utf-8", "replace") for a, b in zip(words.start[first[new]], words.end[first[new]])])

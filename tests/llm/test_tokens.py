@@ -40,7 +40,7 @@ def test_words_are_encoded_as_in_their_text(tokenizer_file):
         encoder = WordEncoder(file.read())
     whole = Tokenizer.from_file(tokenizer_file)
     rng = random.Random(7)
-    parts = ["The", "it's", "ΑΣ", "é", "́", "<|endoftext|>", "<|ENDOFTEXT|>", "a b", " ", "!!", "12a", "\x00", "\x1c", "日本", " ", "\n\t", "İ", "ﬁ", "Word,", "end. ", ",", ".", "I\u0307", "A\u030a.", "A'S, "]
+    parts = ["The", "it's", "ΑΣ", "é", "́", "<|endoftext|>", "<|ENDOFTEXT|>", "a b", " ", "!!", "12a", "\x00", "\x1c", "日本", " ", "\n\t", "İ", "ﬁ", "Word,", "end. ", ",", ".", "I\u0307", "A\u030a.", "A'S, ", "wort%%%", "é!!", "×..", "a.%%%", "ß?", "x')", "l'."]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(300)] + [None, "", " "]
     for chunk in (texts, texts[::-1]):
         ids, counts = encoder.encode(pa.array(chunk, pa.string()))
@@ -49,6 +49,30 @@ def test_words_are_encoded_as_in_their_text(tokenizer_file):
         assert ids.tolist() == sum(expected, [])
 
 
+def test_the_only_new_word_holds_the_separator(tokenizer_file):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    whole = Tokenizer.from_file(tokenizer_file)
+    for text in ("a b", "a x\x00y", "\x00", "b \x00\x00"):
+        assert encoder.encode(pa.array([text]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_forgotten_words_are_learned_again(tokenizer_file, monkeypatch):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr("barlytics.llm.tokens.KNOWN_WORDS", 60)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    whole, rng = Tokenizer.from_file(tokenizer_file), random.Random(9)
+    for _ in range(40):
+        text = " ".join(["the", "and", *words(rng, rng.choice([5, 15, 80]))])
+        assert encoder.encode(pa.array([text]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_round_trip_through_the_shards(spark, tmp_path, tokenizer_file):
     from tokenizers import Tokenizer
 
