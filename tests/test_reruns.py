@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from barlytics.operators import market, range_stats, summaries
@@ -76,6 +77,17 @@ def test_ranges_after_the_last_date_and_after_a_bad_print(spark):
     assert [r.start for r in found] == [start] and found[0].annualised_vol_pct == alone.annualised_vol_pct > 0
 
 
+def test_ranges_are_not_disturbed_by_tiny_huge_or_nan_closes(spark):
+    closes = [1e-9, 5000.0, float("nan"), 10.0, 10.5, 10.2, None, 10.4, 0.0, 3.0, 1e-100, 7.0, 7.5, 7.25, float("nan"), 8.0]
+    bars = spark.createDataFrame([bar("A", DAY + dt.timedelta(i), c) for i, c in enumerate(closes)] + [bar("A", DAY + dt.timedelta(4), 10.5)] * 3, BAR_SCHEMA)
+    spans = [(DAY + dt.timedelta(a), DAY + dt.timedelta(b)) for a in range(16) for b in range(a, 16)]
+    found = {(r.start, r.end): r[2:] for r in range_stats.compare_ranges(bars, spark.createDataFrame(spans, "start date, end date")).collect()}
+    assert set(found) == set(spans)
+    for a, b in spans[:16] + spans[31:80:4] + spans[-12:]:
+        for x, y in zip(found[a, b], summaries.compare_symbols(bars, a, b).first()):
+            assert x == y or isinstance(x, float) and isinstance(y, float) and np.isclose(x, y, rtol=1e-9, equal_nan=True), (a, b, x, y)
+
+
 def test_stream_errors_are_not_taken_for_a_stop(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "in"))
     stream = spark.readStream.schema("id long").parquet(str(tmp_path / "in"))
