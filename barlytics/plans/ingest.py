@@ -16,7 +16,7 @@ from barlytics.operators.adjustments import adjust_downloads
 from barlytics.functions.series import round_half_away
 from barlytics.plans.jobs import job_folder
 from barlytics.schema import BAR_COLUMNS, BAR_SCHEMA, LATEST_BAR_SCHEMA
-from barlytics.sources import staged, storage, vendor
+from barlytics.sources import folders, staged, storage, vendor
 from barlytics.sources.bucketed import BucketedTable
 from barlytics.sources.workspace import materialize
 from barlytics.sources.tables import (
@@ -227,19 +227,41 @@ def reload_stock_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     per-symbol coverage) next to the table.
     """
     lines = read_staged_lines(spark, tables_dir)
-    folder = job_folder(spark, "reload_stock_data", tables_dir)
+    loaded = _reload_drops(spark, lines, lines, job_folder(spark, "reload_stock_data", tables_dir), LOADED_SCHEMA)
+    return loaded.select("drop_id", *BAR_COLUMNS)
+
+
+def load_csv_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load every folder of CSV files below ``landing_dir`` into the bar table; returns the whole table.
+
+    The rules are those of ``reload_stock_data``, on real files: a folder's rows
+    are replaced, never added to, and a folder with a bad line or without a CSV
+    file keeps its earlier rows.  Such folders are listed beside the table.  Files
+    without a byte count as absent.
+    """
+    schema = T.StructType([*LOADED_SCHEMA.fields, T.StructField("file_name", T.StringType())])
+    folder = job_folder(spark, "load_csv_folder", landing_dir)
+    loaded = _reload_drops(spark, folders.list_files(spark, landing_dir), folders.read_lines(spark, landing_dir), folder, schema)
+    return loaded.select("drop_id", "file_name", *BAR_COLUMNS)
+
+
+def _reload_drops(spark: SparkSession, files: DataFrame, lines: DataFrame, folder: str, schema: T.StructType) -> DataFrame:
+    """Replace the rows of each drop that loads, and write the errors and the load report beside the table."""
     table = f"{folder}/stock_data"
     # One row per staged file: chosen once, read by the load and the error report.
-    choice = materialize(staged.choose_staged_files(lines), "staged_choice")
-    rows = staged.reload_rows(lines, choice).select("drop_id", *BAR_COLUMNS)
-    storage.write_versioned(staged.drops_without_files(lines, choice), f"{folder}/errors")
+    choice = materialize(staged.choose_staged_files(files), "staged_choice")
+    rows = staged.reload_rows(lines, choice).select(*schema.names)
+    loading = staged.loading_drops(lines, choice)
+    failed = choice.select("drop_id").distinct().join(loading, "drop_id", "left_anti").join(staged.drops_without_files(files, choice).withColumn("missing", F.lit(True)), "drop_id", "left")
+    reason = F.when(F.col("missing"), "no CSV file to load").otherwise("a line that does not parse")
+    storage.write_versioned(failed.select("drop_id", reason.alias("reason")), f"{folder}/errors")
     if not storage.path_exists(spark, table):
-        spark.createDataFrame([], LOADED_SCHEMA).write.partitionBy("drop_id").parquet(table)
-    storage.replace_partitions(rows, staged.loading_drops(lines, choice), table, "drop_id", "symbol")
-    loaded = storage.read_partitions(spark, table, LOADED_SCHEMA)
+        spark.createDataFrame([], schema).write.partitionBy("drop_id").parquet(table)
+    storage.replace_partitions(rows, loading, table, "drop_id", "symbol")
+    loaded = storage.read_partitions(spark, table, schema)
     storage.write_versioned(summaries.row_count(loaded), f"{folder}/report_rows")
     storage.write_versioned(summaries.symbol_coverage(loaded), f"{folder}/report_coverage")
-    return loaded.select("drop_id", *BAR_COLUMNS)
+    return loaded
 
 
 def last_loaded_count(spark: SparkSession, tables_dir: str) -> DataFrame:
