@@ -16,8 +16,7 @@ from barlytics.operators.adjustments import adjust_downloads
 from barlytics.functions.series import round_half_away
 from barlytics.plans.jobs import job_folder
 from barlytics.schema import BAR_COLUMNS, BAR_SCHEMA, LATEST_BAR_SCHEMA
-from barlytics.sources import folders, staged, storage, vendor
-from barlytics.sources.bucketed import BucketedTable
+from barlytics.sources import batches, folders, staged, storage, vendor
 from barlytics.sources.workspace import materialize
 from barlytics.sources.tables import (
     read_bars,
@@ -57,26 +56,27 @@ def fetch_and_stage(
     return staged_bars
 
 
-def upsert_latest_bars(spark: SparkSession, tables_dir: str, buckets: int = 32) -> DataFrame:
+def upsert_latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all downloads into the latest-bars table keyed by (symbol, date).
 
-    The table is stored in hash buckets of the symbol; a merge reads and
-    rewrites only the buckets the new downloads touch, and switches to the
-    new version by writing a small manifest last, so a failed merge leaves
-    the previous table readable.
+    A merge adds only the rows that the table does not hold yet and rewrites
+    none; a key's latest row is picked when the table is read.
     """
-    updates = vendor.latest_bars_with_time(read_vendor_frames(spark, tables_dir))
     path = f"{job_folder(spark, 'upsert_latest_bars', tables_dir)}/latest"
-    table = merge_into_latest(spark, path, updates, buckets)
-    return table.read().select(*BAR_COLUMNS, "fetch_id")
+    merge_into_latest(spark, path, vendor.latest_bars_with_time(read_vendor_frames(spark, tables_dir)))
+    return read_latest(spark, path).select(*BAR_COLUMNS, "fetch_id")
 
 
-def merge_into_latest(spark: SparkSession, path: str, updates: DataFrame, buckets: int = 32) -> BucketedTable:
-    """Merge latest-bar rows (with ``fetched_at``) into the bucketed table at ``path``."""
-    table = BucketedTable(spark, path, LATEST_BAR_SCHEMA, "symbol", buckets)
-    current = table.version()
-    table.merge(updates, 0 if current is None else current + 1, vendor.merge_latest)
-    return table
+def merge_into_latest(spark: SparkSession, path: str, updates: DataFrame) -> None:
+    """Add latest-bar rows (with ``fetched_at``) to the table at ``path``."""
+    held = batches.read_batches(spark, path, LATEST_BAR_SCHEMA)
+    last = held.agg(F.max(batches.BATCH)).first()[0]
+    new = updates.select(*LATEST_BAR_SCHEMA.names).subtract(held.drop(batches.BATCH))
+    batches.write_batch(new, path, 0 if last is None else last + 1)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    return vendor.keep_latest(batches.read_batches(spark, path, LATEST_BAR_SCHEMA))
 
 
 def resume_fetch_ingest(
@@ -104,9 +104,9 @@ def resume_fetch_ingest(
     # One row per batch: bounded by the fetch-time span divided by batch_days.
     pieces = {r["batch"]: r["piece"] + 1 for r in recorded.groupBy("batch").agg(F.max("piece").alias("piece")).collect()}
     pending = materialize(fetches.join(recorded.select("fetch_id"), "fetch_id", "left_anti"), "pending_fetches")
-    batches = [r["batch"] for r in pending.select("batch").distinct().orderBy("batch").collect()]
+    open_batches = [r["batch"] for r in pending.select("batch").distinct().orderBy("batch").collect()]
     frames = read_vendor_frames(spark, tables_dir)
-    for b in batches[:stop_after_batches]:
+    for b in open_batches[:stop_after_batches]:
         ids = pending.where(F.col("batch") == b).select("fetch_id")
         first, end = (F.timestamp_seconds(F.lit(n * batch_days * 86400)) for n in (b, b + 1))
         rows = frames.where((F.col("fetched_at") >= first) & (F.col("fetched_at") < end)).join(ids, "fetch_id").select(

@@ -160,22 +160,21 @@ def latest_bars(vendor: DataFrame) -> DataFrame:
     return latest_bars_with_time(vendor).drop("fetched_at")
 
 
-def merge_latest(existing: DataFrame, latest: DataFrame) -> DataFrame:
-    """Merge two latest-bar tables (same columns) into one, keeping each key's winner.
+def keep_latest(bars: DataFrame) -> DataFrame:
+    """Each key's winner among latest bars of several merges.
 
-    Rows need their download time to be compared, so both inputs carry
-    ``fetched_at`` next to the bar columns and ``fetch_id``.
+    Rows need their download time to be compared, so they carry ``fetched_at``
+    next to the bar columns and ``fetch_id``.
     """
-    both = existing.unionByName(latest)
     has = F.greatest(*[F.col(c).isNotNull() for c in ("open_price", "high_price", "low_price", "close_price")])
     order = F.struct(has.alias("p"), F.col("fetched_at"), F.col("fetch_id"))
     cols = ["open_price", "high_price", "low_price", "close_price", "volume", "fetch_id", "fetched_at"]
-    merged = both.groupBy("symbol", "date").agg(F.max_by(F.struct(*cols), order).alias("_w"))
+    merged = bars.groupBy("symbol", "date").agg(F.max_by(F.struct(*cols), order).alias("_w"))
     return merged.select("symbol", "date", *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
 def latest_bars_with_time(vendor: DataFrame) -> DataFrame:
-    """``latest_bars`` plus the winner's ``fetched_at``, the form ``merge_latest`` takes."""
+    """``latest_bars`` plus the winner's ``fetched_at``, the form ``keep_latest`` takes."""
     order = F.struct(has_price().alias("p"), F.col("fetched_at"), F.col("fetch_id"))
     winner = F.max_by(F.struct(*[F.col(c) for c in VENDOR_FIELDS], "fetch_id", "fetched_at"), order)
     merged = vendor.groupBy("ticker", "date").agg(winner.alias("_w"))
@@ -191,6 +190,11 @@ def latest_bars_with_time(vendor: DataFrame) -> DataFrame:
 
 def first_deliveries(vendor: DataFrame) -> DataFrame:
     """Each (ticker, date) as its earliest download delivered it."""
+    return first_deliveries_with_time(vendor).drop("fetched_at")
+
+
+def first_deliveries_with_time(vendor: DataFrame) -> DataFrame:
+    """``first_deliveries`` plus ``fetched_at``, so that results of several batches can be reduced again."""
     order = F.struct(F.col("fetched_at"), F.col("fetch_id"))
     first = F.min_by(F.struct("fetch_id", "fetched_at", *VENDOR_FIELDS), order)
     merged = vendor.groupBy("ticker", "date").agg(first.alias("_f"))
@@ -199,6 +203,7 @@ def first_deliveries(vendor: DataFrame) -> DataFrame:
         "ticker",
         "date",
         *[F.col(f"_f.{c}").alias(c) for c in VENDOR_FIELDS],
+        F.col("_f.fetched_at").alias("fetched_at"),
     )
 
 

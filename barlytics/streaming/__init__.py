@@ -1,8 +1,7 @@
 """Continuous jobs over landing tables, built on Structured Streaming.
 
-Each job reads a table as a file stream and merges every micro-batch into a
-maintained result with ``foreachBatch``.  Results live in bucketed tables
-whose merges carry the batch id, so a batch replayed after a restart is
-recognised and not merged twice, and an interrupted merge never replaces the
-last good version.
+Each job reads a table as a file stream, reduces every micro-batch with
+``foreachBatch`` and adds the result to plain Parquet, in a folder of the batch's
+own.  A batch replayed after a restart replaces its folder; the maintained result
+is aggregated over all folders when it is read.
 """

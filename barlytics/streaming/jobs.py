@@ -8,18 +8,16 @@ previous run stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlytics.operators.indicators import all_volume_spikes
 from barlytics.schema import BAR_COLUMNS, BAR_SCHEMA, LATEST_BAR_SCHEMA
 from barlytics.sources import vendor as V
-from barlytics.sources.bucketed import BucketedTable
+from barlytics.sources.batches import BATCH, read_batches, write_batch
 from barlytics.streaming.runner import run_until_caught_up
 
-LATEST_STATE = LATEST_BAR_SCHEMA
-
 FIRST_STATE = T.StructType(
     [
         T.StructField("fetch_id", T.LongType()),
@@ -55,6 +53,8 @@ SPIKE_STATE = T.StructType(
     ]
 )
 
+SYMBOLS = T.StructType([T.StructField("symbol", T.StringType())])
+
 VIEW_STATE = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -65,35 +65,20 @@ VIEW_STATE = T.StructType(
 )
 
 
-def _session(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def stream_upsert_bars(vendor_stream: DataFrame, state: str, checkpoint: str, stop_after_batches=None) -> DataFrame:
     """Keep a latest-bars table current as vendor rows land.
 
-    Each batch is reduced to one winner per (symbol, date) and merged into
-    the hash buckets of the table it touches, by the same rule as
+    Each batch adds one winner per (symbol, date), by the same rule as
     ``latest_bars``; since the rule picks a maximum, the final table does not
     depend on arrival order or batch sizes.
     """
-    spark = _session(vendor_stream)
-    table = BucketedTable(spark, state, LATEST_STATE, "symbol")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(V.latest_bars_with_time(batch), batch_id, V.merge_latest)
+        write_batch(V.latest_bars_with_time(batch), state, batch_id)
 
     run_until_caught_up(vendor_stream, checkpoint, handle, stop_after_batches)
-    return table.read().drop("fetched_at")
-
-
-def _earliest(current: DataFrame, new: DataFrame) -> DataFrame:
-    both = current.unionByName(new)
-    cols = ["fetch_id", "open", "high", "low", "close", "volume", "fetched_at"]
-    merged = both.groupBy("ticker", "date").agg(
-        F.min_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("_f")
-    )
-    return merged.select("ticker", "date", *[F.col(f"_f.{c}").alias(c) for c in cols])
+    latest = V.keep_latest(read_batches(vendor_stream.sparkSession, state, LATEST_BAR_SCHEMA))
+    return latest.select(*BAR_COLUMNS, "fetch_id")
 
 
 def stream_first_deliveries(
@@ -101,41 +86,24 @@ def stream_first_deliveries(
 ) -> DataFrame:
     """Each (ticker, date) as its earliest download delivered it.
 
-    The state holds the keys already emitted with their earliest delivery,
-    in hash buckets of the ticker; a batch only rewrites the buckets it
-    touches, and a key's row changes only if a batch brings an earlier
-    download of it.  Each batch also appends the keys it delivers for the
-    first time to an append-only log (``<state>/emitted``) for downstream
-    jobs; the returned table is the corrected earliest delivery per key.
+    Each batch adds its own earliest deliveries, and appends the keys that no
+    batch before it delivered to a log (``<state>/emitted``) for downstream jobs.
+    A logged entry stays as it is; the returned table is the corrected earliest
+    delivery per key.
     """
-    spark = _session(vendor_stream)
-    table = BucketedTable(spark, f"{state.rstrip('/')}/keys", FIRST_STATE, "ticker")
-    emitted = f"{state.rstrip('/')}/emitted"
+    spark = vendor_stream.sparkSession
+    deliveries, emitted = f"{state.rstrip('/')}/deliveries", f"{state.rstrip('/')}/emitted"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = V.first_deliveries(batch)
-        with_time = batch.groupBy("fetch_id").agg(F.first("fetched_at").alias("fetched_at"))
-        firsts = firsts.join(with_time, "fetch_id")
-        if table.version() is not None and table.version() >= batch_id:
-            return
-        # Keys never seen before are appended to the emitted log (one folder
-        # per batch, rewritten whole if the batch is replayed).
-        known = table.read_buckets(table.buckets_of(firsts)).select("ticker", "date")
-        fresh = firsts.join(known, ["ticker", "date"], "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{emitted}/b-{batch_id:012d}")
-        table.merge(firsts, batch_id, _earliest)
+        firsts = V.first_deliveries_with_time(batch)
+        logged = read_batches(spark, emitted, FIRST_STATE).where(F.col(BATCH) < batch_id)
+        logged = logged.select(F.col("ticker").alias("_ticker"), F.col("date").alias("_date"))
+        again = F.col("ticker").eqNullSafe(F.col("_ticker")) & F.col("date").eqNullSafe(F.col("_date"))
+        write_batch(firsts.join(logged, again, "left_anti"), emitted, batch_id)
+        write_batch(firsts, deliveries, batch_id)
 
     run_until_caught_up(vendor_stream, checkpoint, handle, stop_after_batches)
-    return table.read().select("fetch_id", "ticker", "date", "open", "high", "low", "close", "volume")
-
-
-def _sum_fetch_counts(current: DataFrame, new: DataFrame) -> DataFrame:
-    return current.unionByName(new).groupBy("ticker", "fetch_id").agg(
-        F.sum("rows").alias("rows"),
-        F.max("last_fetched_at").alias("last_fetched_at"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-    )
+    return V.first_deliveries(read_batches(spark, deliveries, FIRST_STATE))
 
 
 def stream_download_counts(
@@ -143,12 +111,9 @@ def stream_download_counts(
 ) -> DataFrame:
     """Running per-ticker counts of delivered rows and downloads.
 
-    The state keeps one row per (ticker, download) in hash buckets of the
-    ticker, so distinct downloads are counted exactly across batches and a
-    batch rewrites only the buckets of the tickers it brings.
+    Each batch adds one row per (ticker, download) it brings, so that distinct
+    downloads are counted exactly across batches.
     """
-    spark = _session(vendor_stream)
-    table = BucketedTable(spark, state, FETCH_COUNT_STATE, "ticker")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         per_fetch = batch.groupBy("ticker", "fetch_id").agg(
@@ -157,16 +122,23 @@ def stream_download_counts(
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
         )
-        table.merge(per_fetch, batch_id, _sum_fetch_counts)
+        write_batch(per_fetch, state, batch_id)
 
     run_until_caught_up(vendor_stream, checkpoint, handle, stop_after_batches)
-    return download_totals(table.read())
+    return download_totals(read_batches(vendor_stream.sparkSession, state, FETCH_COUNT_STATE))
 
 
-def download_totals(per_fetch: DataFrame) -> DataFrame:
+def download_totals(parts: DataFrame) -> DataFrame:
+    """Totals per ticker from rows that each count a part of one download."""
+    per_fetch = parts.groupBy("ticker", "fetch_id").agg(
+        F.sum("rows").alias("rows"),
+        F.max("last_fetched_at").alias("last_fetched_at"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
     return per_fetch.groupBy("ticker").agg(
         F.sum("rows").cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("fetches"),
+        F.count("fetch_id").alias("fetches"),
         F.max("last_fetched_at").alias("last_fetched_at"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
@@ -178,48 +150,43 @@ def stream_volume_spikes(
 ) -> DataFrame:
     """Volume-spike alerts kept current as bars arrive, in any date order.
 
-    Arrived bars are kept in hash buckets of the symbol.  For the buckets a
-    batch touches, the alerts are recomputed over the whole stored history of
-    their symbols, so an alert that a late, earlier-dated bar disqualifies is
-    withdrawn; other buckets are left as they are.
+    Each batch adds its bars, and judges the whole stored history of the symbols
+    it brings anew.  A symbol's alerts are those of the last batch that judged it,
+    so an alert that a late, earlier-dated bar disqualifies is withdrawn.
     """
-    spark = _session(bar_stream)
-    bars = BucketedTable(spark, f"{state.rstrip('/')}/bars", BAR_SCHEMA, "symbol")
-    alerts = BucketedTable(spark, f"{state.rstrip('/')}/alerts", SPIKE_STATE, "symbol")
+    spark = bar_stream.sparkSession
+    bars, alerts, judged = (f"{state.rstrip('/')}/{name}" for name in ("bars", "alerts", "judged"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(*BAR_COLUMNS)
-        touched = bars.buckets_of(arrived)
-        bars.merge(arrived, batch_id, lambda current, new: current.unionByName(new), touched)
-        fresh = all_volume_spikes(bars.read_buckets(touched))
-        alerts.merge(fresh, batch_id, lambda _current, new: new, touched)
+        write_batch(batch.select(*BAR_COLUMNS), bars, batch_id)
+        history = read_batches(spark, bars, BAR_SCHEMA).where(F.col(BATCH) <= batch_id)
+        write_batch(batch.select("symbol").distinct(), judged, batch_id)
+        touched = read_batches(spark, judged, SYMBOLS).where(F.col(BATCH) == batch_id).select(F.col("symbol").alias("_symbol"))
+        known = history.join(touched, F.col("symbol").eqNullSafe(F.col("_symbol")), "left_semi")
+        write_batch(all_volume_spikes(known.select(*BAR_COLUMNS)), alerts, batch_id)
 
     run_until_caught_up(bar_stream, checkpoint, handle, stop_after_batches)
-    return alerts.read()
-
-
-def _union_views(current: DataFrame, new: DataFrame) -> DataFrame:
-    return current.unionByName(new).distinct()
+    last = read_batches(spark, judged, SYMBOLS).groupBy(F.col("symbol").alias("_symbol")).agg(F.max(BATCH).alias("_last"))
+    found = read_batches(spark, alerts, SPIKE_STATE)
+    current = found.join(last, F.col("symbol").eqNullSafe(F.col("_symbol")) & (F.col(BATCH) == F.col("_last")), "left_semi")
+    return current.select(*SPIKE_STATE.names)
 
 
 def stream_view_counts(request_stream: DataFrame, state: str, checkpoint: str, stop_after_batches=None) -> DataFrame:
     """Dashboard requests per ticker per UTC hour, counted as requests land.
 
-    The state keeps distinct (hour, ticker, request, session) tuples in hash
-    buckets of the ticker, so repeated submits count once, late requests are
-    still counted, and a batch rewrites only the buckets it touches.
+    Each batch adds its distinct (hour, ticker, request, session) tuples, so
+    repeated submits count once and late requests are still counted.
     """
-    spark = _session(request_stream)
-    table = BucketedTable(spark, state, VIEW_STATE, "ticker")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tuples = batch.select(
             F.window("requested_at", "1 hour").start.alias("window_start"), "ticker", "request_id", "session_id"
         ).distinct()
-        table.merge(tuples, batch_id, _union_views)
+        write_batch(tuples, state, batch_id)
 
     run_until_caught_up(request_stream, checkpoint, handle, stop_after_batches)
-    return hourly_view_counts(table.read())
+    return hourly_view_counts(read_batches(request_stream.sparkSession, state, VIEW_STATE))
 
 
 def hourly_view_counts(tuples: DataFrame) -> DataFrame:

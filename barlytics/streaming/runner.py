@@ -1,9 +1,9 @@
 """Running a stream until it has caught up with what has landed.
 
 Continuous jobs process everything available, batch by batch, and return;
-a later call resumes from the query's checkpoint.  Their state lives in
-bucketed tables (``barlytics.sources.bucketed``) merged with the micro-batch
-id as the version, so a batch replayed after a restart is not merged twice.
+a later call resumes from the query's checkpoint.  Their state lives in tables
+with one folder per micro-batch (``barlytics.sources.batches``), so a batch
+replayed after a restart replaces what it wrote before.
 """
 
 from __future__ import annotations

@@ -90,18 +90,23 @@ def test_reload_is_idempotent(spark, tables_dir):
 
 
 def test_upsert_merge_is_order_free(spark, tables_dir):
+    from barlytics.schema import LATEST_BAR_SCHEMA
     from barlytics.sources import vendor
+    from barlytics.sources.batches import read_batches
     from barlytics.sources.tables import read_vendor_frames
 
     frames = read_vendor_frames(spark, tables_dir)
     path = os.path.join(tempfile.mkdtemp(prefix="latest-"), "latest")
     late = frames.where(F.col("fetched_at") >= F.lit("2024-10-01").cast("timestamp"))
     early = frames.where(F.col("fetched_at") < F.lit("2024-10-01").cast("timestamp"))
-    ingest.merge_into_latest(spark, path, vendor.latest_bars_with_time(late), buckets=4)
-    table = ingest.merge_into_latest(spark, path, vendor.latest_bars_with_time(early), buckets=4)
-    merged = table.read().select(*BAR_COLUMNS, "fetch_id")
+    for part in (late, early):
+        ingest.merge_into_latest(spark, path, vendor.latest_bars_with_time(part))
+    merged = ingest.read_latest(spark, path).select(*BAR_COLUMNS, "fetch_id")
     whole = vendor.latest_bars(frames)
     assert compare(merged.toPandas(), whole.toPandas()) is None
+    ingest.merge_into_latest(spark, path, vendor.latest_bars_with_time(late))
+    rows = read_batches(spark, path, LATEST_BAR_SCHEMA).groupBy("batch").count().collect()
+    assert {r.batch for r in rows} == {0, 1}  # the third merge brings nothing new
 
 
 def test_feature_report_stores_the_five_reports(spark, tables_dir):

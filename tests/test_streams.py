@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlytics.plans import continuous, ingest, jobs
+from barlytics.sources.batches import read_batches
 from barlytics.sources.tables import read_table
 from tests.compare import compare
 
@@ -72,6 +73,19 @@ def test_stream_survives_stop_and_reorder(spark, small_dir, stream_job, batch_jo
     assert len(partial) <= len(final) or table == "stock_data"
 
 
+def test_first_sightings_are_logged_once_and_kept(spark, small_dir):
+    from barlytics.streaming.jobs import FIRST_STATE
+
+    landed = split_table(spark, small_dir, "vendor_frames", pieces=5, seed=3)
+    continuous.stream_first_deliveries(spark, landed, stop_after_batches=2)
+    log = f"{jobs.job_folder(spark, 'stream_first_deliveries', landed)}/state/emitted"
+    before = {tuple(r) for r in read_batches(spark, log, FIRST_STATE).collect()}
+    final = continuous.stream_first_deliveries(spark, landed)
+    after = [tuple(r) for r in read_batches(spark, log, FIRST_STATE).collect()]
+    assert before and before <= set(after)
+    assert len(after) == len({r[1:3] for r in after}) == final.count()
+
+
 def test_resume_fetch_ingest_after_stop(spark, small_dir):
     first = ingest.resume_fetch_ingest(spark, small_dir, batch_days=7, stop_after_batches=3).count()
     whole = ingest.resume_fetch_ingest(spark, small_dir, batch_days=7).toPandas()
