@@ -9,7 +9,7 @@ there is no calendar, so a 20-row frame is 20 stored rows whatever their dates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 def series_order() -> list[Column]:
@@ -21,6 +21,12 @@ def series_order() -> list[Column]:
     ]
 
 
+def in_series_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` sorted by ``keys`` (symbol and date unless named), nulls last, then by their other columns."""
+    first = list(keys) or ["symbol", "date"]
+    return rows.orderBy(*(F.col(c).asc_nulls_last() for c in [*first, *(c for c in rows.columns if c not in first)]))
+
+
 def series_window(*partition_cols: str | Column) -> WindowSpec:
     """Window over one series: partitioned by symbol, or by the given keys."""
     keys = list(partition_cols) or ["symbol"]

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from barlytics.operators import indicators, summaries
 from barlytics.operators.adjustments import adjust_downloads
-from barlytics.functions.series import round_half_away
+from barlytics.functions.series import in_series_order, round_half_away
 from barlytics.plans.jobs import job_folder
 from barlytics.schema import BAR_COLUMNS, BAR_SCHEMA, LATEST_BAR_SCHEMA
 from barlytics.sources import batches, folders, staged, storage, vendor
@@ -290,6 +290,8 @@ def feature_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Writes price summary, moving averages, returns with volatility, top
     volume spikes and RSI, and returns one row per report with its row count.
+    The first ten rows of each report, in its own order, lie beside it in
+    ``<report>_preview``.
     """
     bars = read_bars(spark, tables_dir)
     folder = job_folder(spark, "feature_report", tables_dir)
@@ -311,6 +313,10 @@ def feature_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = []
     for name, df in reports.items():
         written = storage.write_versioned(df, f"{folder}/{name}")
+        best = {"price_summary": "avg_close", "top_volume_spikes": "vol_ratio"}.get(name)
+        stored = spark.read.parquet(written)
+        ordered = stored.orderBy(F.col(best).desc_nulls_last(), *(c for c in ("symbol", "date") if c in stored.columns)) if best else in_series_order(stored)
+        storage.write_versioned(ordered.limit(10), f"{folder}/{name}_preview")
         counts.append(spark.read.parquet(written).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows"
         ))

@@ -15,12 +15,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlytics.functions.series import in_series_order
 from barlytics.operators import adjustments, dashboard, indicators, market, performance, quality, resampling, signals, summaries
 from barlytics.operators.correlations import return_correlations as _return_correlations
 from barlytics.operators.range_stats import compare_ranges
 from barlytics.schema import BAR_COLUMNS
 from barlytics.sources import storage
-from barlytics.sources.tables import read_bars, read_view_requests
+from barlytics.sources.tables import counting_session, read_bars, read_view_requests
 from barlytics.sources.workspace import materialize, work_path
 
 
@@ -33,14 +34,16 @@ def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
 # --- indicators -------------------------------------------------------------
 
 
-def moving_averages(spark: SparkSession, tables_dir: str, windows=(20, 50)) -> DataFrame:
-    """Trailing 20-row and 50-row moving averages of close for every bar."""
-    return indicators.moving_averages(read_bars(spark, tables_dir), windows)
+def moving_averages(spark: SparkSession, tables_dir: str, windows=(20, 50), ordered: bool = False) -> DataFrame:
+    """Trailing 20-row and 50-row moving averages of close for every bar, sorted by symbol and date if ``ordered``."""
+    averages = indicators.moving_averages(read_bars(spark, tables_dir), windows)
+    return in_series_order(averages) if ordered else averages
 
 
-def returns_volatility(spark: SparkSession, tables_dir: str, window: int = 20) -> DataFrame:
-    """Daily simple return and 20-row rolling volatility, in percent."""
-    return indicators.returns_volatility(read_bars(spark, tables_dir), window)
+def returns_volatility(spark: SparkSession, tables_dir: str, window: int = 20, ordered: bool = False) -> DataFrame:
+    """Daily simple return and 20-row rolling volatility, in percent, sorted by symbol and date if ``ordered``."""
+    returns = indicators.returns_volatility(read_bars(spark, tables_dir), window)
+    return in_series_order(returns) if ordered else returns
 
 
 def top_volume_spikes(spark: SparkSession, tables_dir: str, after: str = "2022-01-01", k: int = 20) -> DataFrame:
@@ -48,9 +51,10 @@ def top_volume_spikes(spark: SparkSession, tables_dir: str, after: str = "2022-0
     return indicators.top_volume_spikes(read_bars(spark, tables_dir), after=after, k=k)
 
 
-def rsi_14(spark: SparkSession, tables_dir: str, period: int = 14) -> DataFrame:
-    """14-row RSI for every bar after a symbol's first."""
-    return indicators.rsi(read_bars(spark, tables_dir), period)
+def rsi_14(spark: SparkSession, tables_dir: str, period: int = 14, ordered: bool = False) -> DataFrame:
+    """14-row RSI for every bar after a symbol's first, sorted by symbol and date if ``ordered``."""
+    strength = indicators.rsi(read_bars(spark, tables_dir), period)
+    return in_series_order(strength) if ordered else strength
 
 
 def all_volume_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,8 +112,8 @@ def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Total rows of the bar table."""
-    return summaries.row_count(read_bars(spark, tables_dir))
+    """Total rows of the bar table, counted from its files' footers."""
+    return summaries.row_count(read_bars(counting_session(spark), tables_dir))
 
 
 # --- signals ------------------------------------------------------------------

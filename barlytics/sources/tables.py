@@ -27,6 +27,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` whose Parquet scans answer a plain ``COUNT(*)`` from the files' footers.
+
+    The minimum and maximum of a column stay with the ordinary scan: where a row
+    group holds only nulls its footer has none, and Spark then gives up.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return session
+
+
 def read_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bar table ``stock_data``."""
     return read_table(spark, tables_dir, "stock_data")

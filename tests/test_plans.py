@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from barlytics.operators import dashboard, indicators, signals, summaries
+from barlytics.plans import jobs
 from barlytics.sources.tables import read_bars
 
 
@@ -54,3 +55,7 @@ def test_scan_reads_only_needed_columns(spark, tables_dir):
 def test_ranking_has_no_global_window_over_rows(spark, tables_dir):
     plan = plan_of(summaries.volatility_ranking(read_bars(spark, tables_dir)))
     assert "EvalPython" not in plan
+
+
+def test_rows_are_counted_from_footers(spark, tables_dir):
+    assert "PushedAggregation: [COUNT(*)]" in plan_of(jobs.row_count(spark, tables_dir))
