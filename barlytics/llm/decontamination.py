@@ -21,8 +21,8 @@ from barlytics.llm.words import ALPHANUMERIC, Words, column_bytes, portions
 from barlytics.sources.workspace import materialize
 
 SEED_WORDS = 3
-#: Shorter items are common phrases rather than test questions.
-LEAST_WORDS = 8
+#: With a word edited, shorter items are common phrases rather than test questions: they only match word for word.
+EDITABLE_WORDS = 8
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -38,7 +38,7 @@ def item_seeds(items: DataFrame, id_column: str, text_column: str) -> DataFrame:
             words = _words(batch.column(1))
             hashes = words.hashes()
             at, runs = words.runs(hashes, SEED_WORDS)
-            kept = np.flatnonzero(words.count >= LEAST_WORDS)
+            kept = np.flatnonzero(words.count >= SEED_WORDS)
             rows = [(hashes[a:b], runs[np.searchsorted(at, a) : np.searchsorted(at, b)]) for a, b in zip(words.first[kept], words.first[kept + 1])]
             lists = [pa.array([r[i].view(np.int64) for r in rows], pa.list_(pa.int64())) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(kept)), *lists], ["item_id", "words", "seeds"])
@@ -90,18 +90,19 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, id_
     """``doc_id``, ``item_id``, ``score`` and ``end_word`` for every item that a document holds.
 
     ``score`` is the share of the item's words that stand in its best alignment
-    with the document, at least ``similarity``; ``end_word`` is the word number
-    after it.  Case and punctuation do not count.  Items of fewer than
-    ``LEAST_WORDS`` words, null and empty texts match nothing.  Repeated rows of a
-    document are found as one; repeated items count as one.  Other columns are
-    ignored.
+    with the document, at least ``similarity``, or 1 for items of fewer than
+    ``EDITABLE_WORDS`` words; ``end_word`` is the word number after it.  Case and
+    punctuation do not count.  Items of one or two words stand in too many texts to
+    tell anything; they, null and empty texts match nothing.  Repeated rows of a
+    document are found as one; repeated items count as one.  Documents and items
+    without an id are left out, and other columns are ignored.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     seeded = materialize(item_seeds(items, item_id_column, item_text_column).distinct(), "benchmark-items")
     seeds = seeded.select("item_id", F.size("words").alias("length"), F.posexplode("seeds").alias("offset", "seed"))
     found = materialize(find_runs(docs, build_bitmap(seeds, "seed")), "benchmark-runs")
 
-    edits = F.floor(F.col("length") * (1 - similarity) + 1e-9)
+    edits = F.when(F.col("length") < EDITABLE_WORDS, 0).otherwise(F.floor(F.col("length") * (1 - similarity) + 1e-9))
     spare = F.greatest(F.col("length") - SEED_WORDS + 1 - SEED_WORDS * edits, F.lit(1))
     needed = F.ceil(spare / 2)  # of the rarest (edits * SEED_WORDS + needed) seeds, so many survive the edits
     known = found.groupBy("seed").agg(F.count("*").alias("places"))
@@ -129,7 +130,7 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, id_
                         start = max(0, b * n - slack)
                         same, end = align(wanted, text[start : (b + 2) * n + slack])
                         best = max(best, (same, -start - end))
-                    if best[0] >= similarity * n:
+                    if best[0] >= (similarity if n >= EDITABLE_WORDS else 1) * n:
                         rows.append((doc_id, item["item_id"], best[0] / n, -best[1]))
             columns = list(zip(*rows)) or [()] * 4
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int32())

@@ -29,11 +29,12 @@ UNKNOWN = "und"
 
 
 def language_samples(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[str, bytes]:
-    """Sample text of every language of (``text``, ``lang``, ``chance``), in about equal parts from each sampled document."""
+    """Sample text of every language of (``text``, ``lang``, ``chance``), in about equal parts from anywhere in each sampled document."""
     counts = materialize(labelled.groupBy("lang").count(), "language-counts")
     drawn = labelled.join(counts, "lang").where(F.pmod("chance", F.col("count")) < sample_rows).dropDuplicates(["lang", "chance"])
     part = DICTIONARY_BYTES // sample_rows * 4
-    rows = drawn.select("lang", "count", "chance", F.substring("text", 1, part).alias("part")).orderBy("lang", "chance").toArrow().to_pylist()
+    first = F.pmod(F.shiftright("chance", 20), F.greatest(F.length("text") - part, F.lit(0)) + 1).cast("int") + 1
+    rows = drawn.select("lang", "count", "chance", F.substring("text", first, F.lit(part)).alias("part")).orderBy("lang", "chance").toArrow().to_pylist()
     samples: dict[str, bytes] = {}
     for row in sorted(rows, key=lambda r: (-r["count"], r["lang"], r["chance"])):  # the commonest language first: it wins ties
         samples[row["lang"]] = (samples.get(row["lang"], b"") + b"\n" + row["part"].encode().lower())[-DICTIONARY_BYTES:]

@@ -38,3 +38,11 @@ def test_leaks_match_aligning_every_pair(spark):
     assert len(found) > 30
     assert contaminated(docs.limit(0), bench).count() == 0
     assert contaminated(docs, bench.where(F.lit(False))).count() == 0
+
+
+def test_short_items_match_word_for_word(spark):
+    items = ["who wrote the old blue book", "what is seven times nine", "name three seas", "too short", "how many moons has the red planet now"]
+    texts = ["Q: Who wrote the old, blue book? A.", "who wrote the new blue book", "what is seven times nine what is seven times nine", "they name three seas", "too short", "name seas three", "how many moons has the big planet now"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.score) for r in contaminated(documents(spark, texts), bench).collect()}
+    assert found == {(0, 0, 1.0), (2, 1, 1.0), (3, 2, 1.0), (6, 4, 0.875)}

@@ -25,3 +25,13 @@ def test_nothing_to_learn_and_empty_table(spark):
     assert [r.lang_pred for r in identify(docs, labelled.limit(0)).collect()] == ["und"]
     assert [r.lang_pred for r in identify(docs, labelled).collect()] == ["aa"]
     assert identify(docs.limit(0), labelled).count() == 0
+
+
+def test_samples_come_from_anywhere_in_a_text(spark):
+    rng = random.Random(16)
+    head = " ".join(rng.choices(WORDS["cc"], k=600))  # every text begins with the same long notice
+    langs = [rng.choice(["aa", "bb"]) for _ in range(300)]
+    bodies = [" ".join(rng.choices(WORDS[lang], k=900)) for lang in langs]
+    labelled = spark.createDataFrame([(head + " " + b, lang) for b, lang in zip(bodies[:200], langs)], "text string, lang string")
+    rows = {r.doc_id: r.lang_pred for r in identify(documents(spark, bodies[200:]), labelled).collect()}
+    assert sum(rows[i] == lang for i, lang in enumerate(langs[200:])) >= 98
