@@ -16,10 +16,6 @@ from pyspark.sql import types as T
 
 from barlytics.sources.workspace import materialize
 
-# Up to this many distinct values are ranked in one task (a bounded amount of
-# work); more are split into quantile buckets.
-SINGLE_TASK_VALUES = 200_000
-
 
 def _numeric(df: DataFrame, col: str) -> Column:
     """A double that orders like ``col`` (dates become day numbers)."""
@@ -48,15 +44,12 @@ def competition_rank(
 
     Equal values share a rank and the next rank skips.  Rows whose value is
     null get a null rank.  ``col`` must be numeric or a date.  The distinct
-    values are written once to the checkpoint folder, so counting them,
-    finding bucket bounds and ranking read them instead of recomputing the
-    input.  Up to ``SINGLE_TASK_VALUES`` distinct values are ranked in one
-    task; more are cut into ``buckets`` quantile buckets.
+    values are written once to the checkpoint folder, so finding bucket bounds
+    and ranking read them instead of recomputing the input.
     """
     values = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
     values = materialize(values, "rank_values")
-    many = values.count() > SINGLE_TASK_VALUES
-    bounds = _bucket_bounds(values, col, buckets) if many else []
+    bounds = _bucket_bounds(values, col, buckets)
     as_double = _numeric(values, col)
     bucket = F.lit(0)
     for b in bounds:

@@ -182,6 +182,17 @@ def ensure_bar_table(spark: SparkSession, path: str, extra: T.StructType | None
     return read_versioned(spark, path, schema)
 
 
+def save_series_table(bars: DataFrame, name: str, buckets: int = 64) -> DataFrame:
+    """Store bars as the new catalog table ``name`` in buckets of whole series; returns a scan of it.
+
+    Spark knows that a symbol's rows share a bucket, so indicators over the table
+    shuffle nothing.  An existing table of that name is an error.
+    """
+    spread = bars.select(*BAR_COLUMNS).repartition(buckets, "symbol")
+    spread.write.bucketBy(buckets, "symbol").sortBy("symbol", "date").format("parquet").saveAsTable(name)
+    return bars.sparkSession.table(name)
+
+
 #: Column that marks the one row of a partition that was replaced by nothing.
 EMPTIED = "_emptied"
 

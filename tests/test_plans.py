@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 from barlytics.operators import dashboard, indicators, signals, summaries
 from barlytics.plans import jobs
+from barlytics.sources import storage
 from barlytics.sources.tables import read_bars
+from tests.compare import compare
 
 
 def plan_of(df) -> str:
@@ -59,3 +63,11 @@ def test_ranking_has_no_global_window_over_rows(spark, tables_dir):
 
 def test_rows_are_counted_from_footers(spark, tables_dir):
     assert "PushedAggregation: [COUNT(*)]" in plan_of(jobs.row_count(spark, tables_dir))
+
+
+def test_series_table_needs_no_shuffle_by_symbol(spark, tables_dir):
+    bars = read_bars(spark, tables_dir)
+    table = storage.save_series_table(bars, "series_" + uuid.uuid4().hex, buckets=8)
+    for op in (indicators.moving_averages, indicators.returns_volatility, indicators.rsi):
+        assert "Exchange" in plan_of(op(bars)) and "Exchange" not in plan_of(op(table))
+    assert compare(indicators.rsi(table).toPandas(), indicators.rsi(bars).toPandas()) is None
