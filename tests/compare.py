@@ -73,6 +73,17 @@ def _close(a, b, rel: float, near: float) -> str:
     return "ok" if a == b else "bad"
 
 
+def _last_units(rows: list[tuple], near: float) -> list[float]:
+    """For each column, one unit of its last decimal if all its numbers are rounded, at most ``near``; else 0."""
+    units = []
+    for column in zip(*rows):
+        numbers = [x for x in column if isinstance(x, float) and math.isfinite(x)]
+        rounded = (d for d in range(2, 7) if all(math.isclose(x, round(x, d), rel_tol=1e-12, abs_tol=1e-12) for x in numbers))
+        digits = next(rounded, None)
+        units.append(0.0 if digits is None else min(near, 1.01 * 10**-digits))
+    return units
+
+
 def compare(spark_pdf: pd.DataFrame, ref_pdf: pd.DataFrame, rel: float = 1e-9, near: float = 0.0101,
             max_near_fraction: float = 0.002) -> str | None:
     """None when equal as multisets (floats within tolerance), else a description."""
@@ -82,9 +93,9 @@ def compare(spark_pdf: pd.DataFrame, ref_pdf: pd.DataFrame, rel: float = 1e-9, n
     b = sorted(rows_of(ref_pdf), key=_sort_key)
     if len(a) != len(b):
         return f"row counts differ: {len(a)} vs {len(b)}"
-    near_rows = 0
+    near_rows, units = 0, _last_units(b, near)
     for x, y in zip(a, b):
-        outcomes = [_close(u, v, rel, near) for u, v in zip(x, y)]
+        outcomes = [_close(u, v, rel, unit) for u, v, unit in zip(x, y, units)]
         if "bad" in outcomes:
             return f"rows differ: {x} vs {y}"
         if "near" in outcomes:
