@@ -49,3 +49,13 @@ def test_search_widens_until_it_finds_enough(spark, monkeypatch):
         found.setdefault(r.query_id, set()).add(r.vec_id)
     expected = brute_force(x, range(0, 4000, 40))
     assert np.mean([len(found[q] & {i for _, i in expected[q]}) / 20 for q in expected]) >= 0.9
+
+
+def test_a_few_very_long_vectors_hide_no_neighbours(spark):
+    x = np.random.default_rng(21).normal(size=(1500, 32))
+    x[:3] *= 1e4
+    found = {}
+    for r in nearest(table(spark, x), F.col("vec_id") % 20 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    expected = brute_force(x, range(0, 1500, 20))
+    assert np.mean([len(found[q] & {i for _, i in expected[q]}) / 20 for q in expected]) >= 0.99
