@@ -1,7 +1,7 @@
 """Continuous jobs over the landing tables of a folder.
 
 Each job streams its table (``<table>.parquet`` in ``tables_dir``, a file or
-a folder of files) a few files per micro-batch, keeps its state and
+a folder of files) in a few micro-batches, keeps its state and
 checkpoint under the session's work folder, and returns the maintained
 result once it has caught up.  Calling a job again resumes from its
 checkpoint and processes only files that landed since.
@@ -9,6 +9,8 @@ checkpoint and processes only files that landed since.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.plans.jobs import job_folder
@@ -17,13 +19,21 @@ from barlytics.sources.tables import table_path
 from barlytics.streaming import jobs as streams
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of table ``name``, ``files_per_batch`` at a time."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(table_path(tables_dir, name) + "*")
-    )
+#: Micro-batches that it takes at most to read a whole table.
+BATCHES = 8
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the files of table ``name``, ``files_per_batch`` at a time.
+
+    Each batch looks at what earlier ones stored, so with batches of one size the
+    work would grow with the square of the table.  Unless told otherwise, a batch
+    therefore takes an equal share of the files that lie there now.
+    """
+    path = table_path(tables_dir, name) + "*"
+    if files_per_batch is None:
+        files_per_batch = max(1, math.ceil(len(spark.read.schema(schema).parquet(path).inputFiles()) / BATCHES))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _folders(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:

@@ -7,6 +7,7 @@ few batches and resumed, and its final result must equal the batch job.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -95,3 +96,13 @@ def test_resume_fetch_ingest_after_stop(spark, small_dir):
     fetches = read_table(spark, small_dir, "fetch_requests").where(F.col("status") == "ok")
     expected = read_table(spark, small_dir, "vendor_frames").join(fetches.select("fetch_id"), "fetch_id").count()
     assert len(whole) == expected
+
+
+def test_first_deliveries_of_many_files_take_few_batches(spark, tmp_path):
+    at, day = dt.datetime(2024, 7, 1), dt.date(2024, 1, 1)
+    rows = [(i, f"T{i % 7}", at + dt.timedelta(days=i), day, 1.0, 1.0, 1.0, float(i), i, 0.0, 0.0) for i in range(60)]
+    table = spark.createDataFrame(rows, "fetch_id long, ticker string, fetched_at timestamp, date date, open double, high double, low double, close double, volume long, dividends double, stock_splits double")
+    table.repartition(20).write.parquet(f"{tmp_path}/vendor_frames.parquet")
+    assert {r.fetch_id for r in continuous.stream_first_deliveries(spark, str(tmp_path)).collect()} == set(range(7))
+    log = f"{jobs.job_folder(spark, 'stream_first_deliveries', str(tmp_path))}/state/deliveries"
+    assert 1 < len([f for f in os.listdir(log.removeprefix("file:")) if f.startswith("batch=")]) <= continuous.BATCHES
