@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlytics.plans import continuous, ingest, jobs
+from barlytics.schema import BAR_SCHEMA
 from barlytics.sources.batches import read_batches
 from barlytics.sources.tables import read_table
 from tests.compare import compare
@@ -106,3 +107,11 @@ def test_first_deliveries_of_many_files_take_few_batches(spark, tmp_path):
     assert {r.fetch_id for r in continuous.stream_first_deliveries(spark, str(tmp_path)).collect()} == set(range(7))
     log = f"{jobs.job_folder(spark, 'stream_first_deliveries', str(tmp_path))}/state/deliveries"
     assert 1 < len([f for f in os.listdir(log.removeprefix("file:")) if f.startswith("batch=")]) <= continuous.BATCHES
+
+
+def test_spikes_in_many_files_take_few_batches(spark, tmp_path):
+    rows = [("A", dt.date(2024, 1, 1) + dt.timedelta(days=i), 1.0, 1.0, 1.0, 1.0, 900 if i == 50 else 10) for i in range(60)]
+    spark.createDataFrame(rows, BAR_SCHEMA).repartition(20).write.parquet(f"{tmp_path}/stock_data.parquet")
+    assert [r.volume for r in continuous.stream_volume_spikes(spark, str(tmp_path)).collect()] == [900]
+    log = f"{jobs.job_folder(spark, 'stream_volume_spikes', str(tmp_path))}/state/bars"
+    assert 1 < len([f for f in os.listdir(log.removeprefix("file:")) if f.startswith("batch=")]) <= continuous.BATCHES
