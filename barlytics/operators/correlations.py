@@ -2,9 +2,9 @@
 
 The result has one row per pair of symbols, so the work is quadratic in the
 number of symbols by definition.  It is split into blocks: symbols are hashed
-into ``B`` blocks of about ``block_size`` symbols, every return row is copied
-to the ``B`` block pairs its block takes part in (an ``explode``, no join),
-and each block pair is one ``applyInPandas`` group.  Inside a group the
+into ``B`` blocks of about ``block_size`` symbols, every symbol's returns are
+packed into one row and copied to the ``B`` block pairs its block takes part in
+(an ``explode``, no join), and each block pair is one ``applyInArrow`` group.  Inside a group the
 returns form a date x symbol matrix, and the sums behind Pearson's formula
 over common dates come from a few matrix products, one per statistic.  A
 group holds at most two blocks of symbols whatever the table size.
@@ -16,13 +16,14 @@ import math
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlytics.functions.series import simple_return
+from barlytics.sources.workspace import materialize
 
 # Ship this module's functions to the Python workers by value, so the block
 # computation runs even where the package is not installed on the executors.
@@ -36,6 +37,10 @@ RESULT_SCHEMA = T.StructType(
         T.StructField("correlation", T.DoubleType()),
     ]
 )
+RESULT_ARROW = pa.schema([("symbol_a", pa.string()), ("symbol_b", pa.string()), ("n_days", pa.int64()), ("correlation", pa.float64())])
+
+#: Symbols of a block that are compared with the other block at once.
+_COLUMNS_AT_ONCE = 256
 
 
 def unique_key_returns(bars: DataFrame) -> DataFrame:
@@ -69,52 +74,51 @@ def _pair_stats(a: np.ndarray, ma: np.ndarray, b: np.ndarray, mb: np.ndarray):
 
 
 def _block_pair(min_days: int):
-    def compute(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
-        wide = pdf.pivot(index="date", columns="symbol", values="ret")
-        blocks = pdf.drop_duplicates("symbol").set_index("symbol")["_blk"]
-        left = [s for s in wide.columns if blocks[s] == lo]
-        right = [s for s in wide.columns if blocks[s] == hi]
-        x = wide.to_numpy(dtype=float)
+    def compute(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("symbol")
+        symbols, block = table["symbol"].combine_chunks(), table["_blk"].to_numpy()
+        lo, hi = table["_lo"][0].as_py(), table["_hi"][0].as_py()
+        series = table["days"].combine_chunks()
+        day, ret = (c.to_numpy(zero_copy_only=False) for c in series.flatten().flatten())
+        days, at = np.unique(day, return_inverse=True)
+        x = np.full((len(days), len(symbols)), np.nan)
+        x[at, np.repeat(np.arange(len(symbols)), np.diff(series.offsets.to_numpy()))] = ret
         m = (~np.isnan(x)).astype(float)
         x0 = np.nan_to_num(x)
-        li = [wide.columns.get_loc(s) for s in left]
-        ri = [wide.columns.get_loc(s) for s in right]
-        n, corr = _pair_stats(x0[:, li], m[:, li], x0[:, ri], m[:, ri])
-        rows = []
-        for i, sa in enumerate(left):
-            for j, sb in enumerate(right):
-                if lo == hi and j <= i:
-                    continue
-                days = int(n[i, j])
-                if days < min_days:
-                    continue
-                a, b = (sa, sb) if sa < sb else (sb, sa)
-                c = corr[i, j]
-                rows.append((a, b, days, None if np.isnan(c) else float(c)))
-        return pd.DataFrame(rows, columns=["symbol_a", "symbol_b", "n_days", "correlation"])
+        left, right = np.flatnonzero(block == lo), np.flatnonzero(block == hi)
+        found = [RESULT_ARROW.empty_table()]
+        for some in (left[i : i + _COLUMNS_AT_ONCE] for i in range(0, len(left), _COLUMNS_AT_ONCE)):
+            n, corr = _pair_stats(x0[:, some], m[:, some], x0[:, right], m[:, right])
+            wanted = n >= max(min_days, 0)
+            if lo == hi:
+                wanted &= some[:, None] < right
+            i, j = np.nonzero(wanted)
+            a, b = np.minimum(some[i], right[j]), np.maximum(some[i], right[j])
+            c = corr[i, j]
+            columns = [symbols.take(pa.array(a)), symbols.take(pa.array(b)), pa.array(n[i, j].astype(np.int64)), pa.array(c, mask=np.isnan(c))]
+            found.append(pa.table(columns, schema=RESULT_ARROW))
+        return pa.concat_tables(found)
 
     return compute
 
 
-def return_correlations(bars: DataFrame, min_days: int = 60, block_size: int = 128) -> DataFrame:
+def return_correlations(bars: DataFrame, min_days: int = 60, block_size: int = 2048) -> DataFrame:
     """Pearson correlation of daily returns for every symbol pair with enough common days.
 
     Only (symbol, date) keys with exactly one row are used.  Pairs are
     ordered ``symbol_a < symbol_b`` by byte order; ``correlation`` is null
     when either return list has zero variance over the common days.
     """
-    rets = unique_key_returns(bars)
-    n_symbols = rets.select("symbol").distinct().count()
-    blocks = max(1, math.ceil(n_symbols / block_size))
-    blocked = rets.withColumn("_blk", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
+    day = F.struct(F.unix_date("date").alias("day"), "ret")
+    series = materialize(unique_key_returns(bars).groupBy("symbol").agg(F.collect_list(day).alias("days")), "return_series")
+    blocks = max(1, math.ceil(series.count() / block_size))
+    blocked = series.withColumn("_blk", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other")
     paired = blocked.select("*", other).select(
         "symbol",
-        "date",
-        "ret",
+        "days",
         "_blk",
         F.least("_blk", "_other").alias("_lo"),
         F.greatest("_blk", "_other").alias("_hi"),
     )
-    return paired.groupBy("_lo", "_hi").applyInPandas(_block_pair(min_days), RESULT_SCHEMA)
+    return paired.groupBy("_lo", "_hi").applyInArrow(_block_pair(min_days), RESULT_SCHEMA)
