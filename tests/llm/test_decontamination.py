@@ -46,3 +46,12 @@ def test_short_items_match_word_for_word(spark):
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.score) for r in contaminated(documents(spark, texts), bench).collect()}
     assert found == {(0, 0, 1.0), (2, 1, 1.0), (3, 2, 1.0), (6, 4, 0.875)}
+
+
+def test_no_task_needs_two_python_workers(spark, capsys):
+    item = " ".join(f"word{i}" for i in range(20))
+    found = contaminated(documents(spark, [item, "nothing of it"]), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(0, 7)]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
